@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matcat.functions.times import age_micros
 from matcat.functions.pynum import (
     FLOAT_BODY,
     INT_BODY,
@@ -226,11 +227,9 @@ def snapshot_latest(
 ) -> DataFrame:
     """Per source: the fresh usable snapshot to reuse, or a fetch is needed."""
     usable = usable_snapshots(files)
-    age_micros = F.unix_micros(F.col("as_of")) - F.unix_micros(F.col("fetched_at"))
-    fresh = usable.withColumn("as_of", as_of).where(
-        (F.col("fetched_at") <= F.col("as_of")) & (age_micros < F.lit(ttl_seconds * 1_000_000))
-    )
-    chosen = newest_per_source(fresh.drop("as_of"))
+    age = age_micros("fetched_at", as_of)
+    fresh = usable.where((age >= 0) & (age < F.lit(ttl_seconds * 1_000_000)))
+    chosen = newest_per_source(fresh)
     if force_refresh:
         chosen = chosen.where(F.lit(False))
     sources = files.select("source").distinct()

@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matcat.functions.times import as_of_literal
+
 from matcat.operators import catalog as cat
 from matcat.session import work_path
 from matcat.sources.tables import CATALOG_FILES, read_table
@@ -87,7 +89,7 @@ def snapshot_latest(
     files = catalog_files(spark, tables_dir)
     if as_of is None:
         as_of = latest_fetch_time(spark, tables_dir) + _dt.timedelta(minutes=30)
-    return cat.snapshot_latest(files, F.lit(as_of).cast("timestamp"), ttl_seconds, force_refresh)
+    return cat.snapshot_latest(files, as_of_literal(as_of), ttl_seconds, force_refresh)
 
 
 def duplicate_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,3 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's tables."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Modules holding Arrow-batched worker code call this, so tasks never
+    need the package installed on the executors.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
