@@ -87,10 +87,14 @@ def _tristate(text: Column) -> Column:
     return F.when(t.isin("true", "yes", "1"), F.lit(True)).when(t.isin("false", "no", "0"), F.lit(False))
 
 
-def _bound_columns(searches: DataFrame, option: str, integer: bool) -> DataFrame:
-    return searches.withColumn(
-        f"_{option}", F.when(F.col(option).isNotNull(), parse_range(F.col(option), integer))
-    )
+def _parsed_ranges(options: tuple[str, ...], integer: bool) -> Column:
+    """Array of parsed ranges, one per option, null where the text is null.
+
+    One lambda body serves every option, which keeps the generated code
+    small however many range options a search carries.
+    """
+    texts = F.array(*[F.col(o) for o in options])
+    return F.transform(texts, lambda t: F.when(t.isNotNull(), parse_range(t, integer)))
 
 
 COMPILED_COLUMNS = [
@@ -104,11 +108,16 @@ COMPILED_COLUMNS = [
 
 def compile_searches(searches: DataFrame) -> DataFrame:
     """One normalized filter per search_id, or an error with null options."""
-    df = searches
-    for o in INT_RANGE_OPTIONS:
-        df = _bound_columns(df, o, integer=True)
-    for o in FLOAT_RANGE_OPTIONS:
-        df = _bound_columns(df, o, integer=False)
+    staged = searches.select(
+        "*",
+        _parsed_ranges(INT_RANGE_OPTIONS, integer=True).alias("_ints"),
+        _parsed_ranges(FLOAT_RANGE_OPTIONS, integer=False).alias("_floats"),
+    )
+    df = staged.select(
+        "*",
+        *[F.col("_ints")[i].alias(f"_{o}") for i, o in enumerate(INT_RANGE_OPTIONS)],
+        *[F.col("_floats")[i].alias(f"_{o}") for i, o in enumerate(FLOAT_RANGE_OPTIONS)],
+    )
     square_set = F.coalesce(_flag(F.col("square")), F.lit(False))
     rect_set = F.coalesce(_flag(F.col("rectangle")), F.lit(False))
     error = F.when(square_set & rect_set, F.lit("square and rectangle"))
@@ -192,9 +201,10 @@ def search_record(compiled: DataFrame) -> DataFrame:
 
 def search_condition() -> Column:
     """Join condition of a compiled search ``s`` with an (enriched) catalog row ``c``."""
+    present = set(COMPILED_COLUMNS)
     return predicate(
         lambda c: F.col(f"c.{c}"),
-        lambda o: F.col(f"s.{o}"),
+        lambda o: F.col(f"s.{o}") if o in present else None,
         table_form=True,
     )
 
