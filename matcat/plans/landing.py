@@ -103,3 +103,41 @@ def stale_partials(
     """Partial files older than the limit, as of the newest listed file by default."""
     as_of = as_of or latest_modification(spark, tables_dir)
     return ld.stale_partials(landing_listing(spark, tables_dir), as_of_literal(as_of), max_age_seconds)
+
+
+# Reference SQL (DuckDB, input tables as views) for the checksum and partial-file jobs.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CHECKSUM_READ_SQL = rf"""
+with side as (
+  select substr(path, 1, length(path) - 4) as target,
+         regexp_replace(regexp_replace(decode(content), '^{_WS}+', ''), '{_WS}+$', '') as t
+  from landed_files where path like '%.md5'
+)
+select target, nullif(regexp_extract(t, '^[^\t\n\x0B\f\r\x1C-\x1F \x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]*'), '') as expected
+from side
+"""
+
+CHECKSUM_VERIFY_SQL = rf"""
+with expected as ({CHECKSUM_READ_SQL}),
+data as (
+  select path, lower(md5(content)) as actual from landed_files
+  where path like '%.mat' or path like '%.tar.gz'
+)
+select d.path, d.actual, e.expected,
+       case when e.expected is null then 'no_checksum'
+            when lower(e.expected) = d.actual then 'verified'
+            else 'checksum_mismatch' end as result
+from data d left join expected e on e.target = d.path
+"""
+
+STALE_PARTIALS_SQL = r"""
+with now as (select max(modificationTime) as as_of from landed_files),
+parts as (
+  select path, substr(path, 1, length(path) - 5) as target,
+         cast(floor(date_diff('microsecond', modificationTime, now.as_of) / 1e6) as bigint) as age_seconds
+  from landed_files, now where path like '%.part'
+)
+select p.path, p.target, p.age_seconds, exists (select 1 from landed_files l where l.path = p.target) as target_present
+from parts p where p.age_seconds > 3600
+"""

@@ -91,3 +91,16 @@ def info_urls(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL) ->
         F.upper("fmt").alias("format"),
         mf.file_url(base_url, F.col("group"), F.col("name"), F.col("fmt")).alias("url"),
     )
+
+
+# Reference SQL (DuckDB, input tables as views) for identifier resolution.
+RESOLVE_IDENTIFIER_SQL = r"""
+select request_id,
+       case when "group" is not null and "group" <> '' then "group"
+            when strpos(identifier, '/') > 0 then split_part(identifier, '/', 1) end as "group",
+       case when ("group" is not null and "group" <> '') or strpos(identifier, '/') = 0 then identifier
+            else substr(identifier, strpos(identifier, '/') + 1) end as name,
+       not ("group" is not null and "group" <> '') and strpos(identifier, '/') = 0 as by_name,
+       case when identifier = '' then 'empty' else 'ok' end as status
+from matrix_requests
+"""
