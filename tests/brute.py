@@ -76,3 +76,37 @@ def current_snapshots(files):
         if source not in best or key > best[source]:
             best[source] = key
     return {v[1] for v in best.values()}
+
+
+def parse_range_text(text, integer):
+    """(lo, hi, error) by the Python rules of the range options."""
+    if not text or text.strip() == "":
+        return None, None, "invalid range"
+
+    def end(t):
+        v = float(t)
+        if not math.isfinite(v):
+            raise ValueError
+        return int(v) if integer else v
+
+    try:
+        if ":" not in text:
+            v = end(text)
+            return v, v, None
+        a, b = text.split(":", 1)
+        if not a and not b:
+            return None, None, "invalid range"
+        lo = end(a) if a else None
+        hi = end(b) if b else None
+        return lo, hi, None
+    except ValueError:
+        return None, None, "invalid range"
+
+
+def in_range(v, rng, nan_passes=False):
+    if v is None:
+        return False
+    if nan_passes and isinstance(v, float) and math.isnan(v):
+        return True
+    lo, hi = rng
+    return (lo is None or v >= lo) and (hi is None or v <= hi)
