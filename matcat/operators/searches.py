@@ -24,42 +24,58 @@ DEFAULT_LIMIT = 20
 MAX_SEARCHES_PER_PASS = 50_000
 
 
-def _finite_number(text: Column) -> tuple[Column, Column]:
-    """(ok, value) of a range end read by Python float() rules, finite only."""
-    value = py_float(text)
-    ok = py_float_ok(text) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.coalesce(ok, F.lit(False)), value
-
-
-def parse_range(text: Column, integer: bool) -> Column:
-    """struct(lo, hi, error) of a range text ``a:b``, ``a:``, ``:b`` or ``a``.
+def parse_ranges(texts: DataFrame, integer: bool) -> DataFrame:
+    """Bounds of range texts ``a:b``, ``a:``, ``:b`` or ``a``: adds lo, hi, error.
 
     The text is split at its first colon; an end is absent only when it is
-    empty.  Ends must be finite numbers; integer ranges truncate toward
-    zero.  Empty text, ``:``, a second colon, nan, inf or a bad end give
-    the error 'invalid range' and null bounds.
+    empty.  Ends must be finite numbers by Python float() rules; integer
+    ranges truncate toward zero.  Empty text, ``:``, a second colon, nan,
+    inf or a bad end give the error 'invalid range' and null bounds.  Each
+    step is its own small projection, so the plan stays small however the
+    steps nest.
     """
-    has_colon = F.instr(text, ":") > 0
-    left = F.when(has_colon, F.substring_index(text, ":", 1)).otherwise(text)
-    right = F.when(has_colon, text.substr(F.instr(text, ":") + 1, F.length(text)))
-    left_ok, left_v = _finite_number(left)
-    right_ok, right_v = _finite_number(right)
-    left_present = left != F.lit("")
-    right_present = F.coalesce(right != F.lit(""), F.lit(False))
-    if integer:
-        left_v, right_v = left_v.try_cast("bigint"), right_v.try_cast("bigint")
-        left_ok = left_ok & left_v.isNotNull()
-        right_ok = right_ok & right_v.isNotNull()
+    keep = [c for c in texts.columns if c != "text"]
+    t = F.col("text")
+    split = texts.select(
+        *keep, "text",
+        (F.instr(t, ":") > 0).alias("has_colon"),
+        F.substring_index(t, ":", 1).alias("left"),
+        F.when(F.instr(t, ":") > 0, t.substr(F.instr(t, ":") + 1, F.length(t))).alias("right"),
+    )
+    parsed = split.select(
+        *keep, "text", "has_colon", "left", "right",
+        py_float_ok("left").alias("left_ok"), py_float("left").alias("left_v"),
+        py_float_ok("right").alias("right_ok"), py_float("right").alias("right_v"),
+    )
+
+    def finite(v: str) -> Column:
+        return ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+
+    def number(v: str) -> Column:
+        return F.col(v).try_cast("bigint") if integer else F.col(v)
+
+    valued = parsed.select(
+        *keep, "text", "has_colon",
+        (F.col("left") != "").alias("left_present"),
+        F.coalesce(F.col("right") != "", F.lit(False)).alias("right_present"),
+        F.when(F.col("left_ok") & finite("left_v"), number("left_v")).alias("left_n"),
+        F.when(F.col("right_ok") & finite("right_v"), number("right_v")).alias("right_n"),
+    )
     bad = (
-        text.rlike(BLANK_PATTERN)
-        | (has_colon & ~left_present & ~right_present)
-        | (left_present & ~left_ok)
-        | (right_present & ~right_ok)
+        F.col("text").rlike(BLANK_PATTERN)
+        | (F.col("has_colon") & ~F.col("left_present") & ~F.col("right_present"))
+        | (F.col("left_present") & F.col("left_n").isNull())
+        | (F.col("right_present") & F.col("right_n").isNull())
     )
-    lo = F.when(~bad & left_present, left_v)
-    hi = F.when(~bad & has_colon & right_present, right_v).when(~bad & ~has_colon, left_v)
-    return F.struct(
-        lo.alias("lo"), hi.alias("hi"), F.when(bad, F.lit(INVALID_RANGE)).alias("error")
+    flagged = valued.select("*", bad.alias("bad"))
+    ok = ~F.col("bad")
+    return flagged.select(
+        *keep,
+        F.when(ok & F.col("left_present"), F.col("left_n")).alias("lo"),
+        F.when(ok & F.col("has_colon") & F.col("right_present"), F.col("right_n"))
+        .when(ok & ~F.col("has_colon"), F.col("left_n"))
+        .alias("hi"),
+        F.when(F.col("bad"), F.lit(INVALID_RANGE)).alias("error"),
     )
 
 
@@ -71,10 +87,7 @@ def range_rows(searches: DataFrame, options: tuple[str, ...], integer: bool) ->
             F.array(*[F.struct(F.lit(o).alias("option"), F.col(o).alias("text")) for o in options])
         ).alias("o"),
     ).select("search_id", "o.option", "o.text")
-    parsed = stacked.where(F.col("text").isNotNull()).select(
-        "search_id", "option", parse_range(F.col("text"), integer).alias("r")
-    )
-    return parsed.select("search_id", "option", "r.lo", "r.hi", "r.error")
+    return parse_ranges(stacked.where(F.col("text").isNotNull()), integer)
 
 
 def _flag(text: Column) -> Column:
@@ -87,16 +100,6 @@ def _tristate(text: Column) -> Column:
     return F.when(t.isin("true", "yes", "1"), F.lit(True)).when(t.isin("false", "no", "0"), F.lit(False))
 
 
-def _parsed_ranges(options: tuple[str, ...], integer: bool) -> Column:
-    """Array of parsed ranges, one per option, null where the text is null.
-
-    One lambda body serves every option, which keeps the generated code
-    small however many range options a search carries.
-    """
-    texts = F.array(*[F.col(o) for o in options])
-    return F.transform(texts, lambda t: F.when(t.isNotNull(), parse_range(t, integer)))
-
-
 COMPILED_COLUMNS = [
     "search_id", "spd", "square", "rows_lo", "rows_hi", "cols_lo", "cols_hi", "nnz_lo", "nnz_hi",
     "field", "group", "name", "kind", "structure", "cond_lo", "cond_hi", "norm_lo", "norm_hi",
@@ -108,16 +111,21 @@ COMPILED_COLUMNS = [
 
 def compile_searches(searches: DataFrame) -> DataFrame:
     """One normalized filter per search_id, or an error with null options."""
-    staged = searches.select(
-        "*",
-        _parsed_ranges(INT_RANGE_OPTIONS, integer=True).alias("_ints"),
-        _parsed_ranges(FLOAT_RANGE_OPTIONS, integer=False).alias("_floats"),
-    )
-    df = staged.select(
-        "*",
-        *[F.col("_ints")[i].alias(f"_{o}") for i, o in enumerate(INT_RANGE_OPTIONS)],
-        *[F.col("_floats")[i].alias(f"_{o}") for i, o in enumerate(FLOAT_RANGE_OPTIONS)],
+    int_rows = range_rows(searches, INT_RANGE_OPTIONS, integer=True)
+    float_rows = range_rows(searches, FLOAT_RANGE_OPTIONS, integer=False)
+
+    def folded(rows: DataFrame, options: tuple[str, ...]) -> list[Column]:
+        out = []
+        for o in options:
+            pick = F.col("option") == o
+            r = F.struct(F.col("lo"), F.col("hi"), F.col("error"))
+            out.append(F.max(F.when(pick, r)).alias(f"_{o}"))
+        return out
+
+    bounds = int_rows.groupBy("search_id").agg(*folded(int_rows, INT_RANGE_OPTIONS)).join(
+        float_rows.groupBy("search_id").agg(*folded(float_rows, FLOAT_RANGE_OPTIONS)), "search_id", "full"
     )
+    df = searches.join(bounds, "search_id", "left")
     square_set = F.coalesce(_flag(F.col("square")), F.lit(False))
     rect_set = F.coalesce(_flag(F.col("rectangle")), F.lit(False))
     error = F.when(square_set & rect_set, F.lit("square and rectangle"))

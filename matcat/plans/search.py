@@ -14,6 +14,7 @@ from matcat.operators import searches as srch
 from matcat.operators.filters import FilterSpec
 from matcat.plans.catalog import current_catalog
 from matcat.plans.pages import enriched_catalog
+from matcat.session import work_path
 from matcat.sources.tables import SEARCH_REQUESTS, read_table
 
 # Example option sets of the registered list and filter jobs.
@@ -62,8 +63,15 @@ def match_all_searches(compiled: DataFrame, rows: DataFrame) -> DataFrame:
     stats = compiled.where(F.col("error").isNull()).agg(F.count("*"), F.max("limit")).first()
     n, max_limit = stats[0], stats[1] or 0
     batches = max(1, -(-n // srch.MAX_SEARCHES_PER_PASS))
-    matched = srch.match_searches(compiled, rows, batches)
-    return srch.first_per_search(matched, max_limit)
+    matched = srch.match_searches(compiled, rows, batches).select(
+        "search_id", "limit", "snapshot_id", "matrix_id", "group", "name"
+    )
+    # The pairs feed both the per-search totals and the first rows; writing
+    # them once to the shared work folder runs the theta join once.
+    spark = matched.sparkSession
+    path = work_path(spark, "search_pairs")
+    matched.write.mode("overwrite").parquet(path)
+    return srch.first_per_search(spark.read.parquet(path), max_limit)
 
 
 def search_match(spark: SparkSession, tables_dir: str) -> DataFrame:
