@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matcat.functions.pynum import py_float, py_int
 from matcat.functions.text import py_repr_double
 from matcat.functions.times import age_micros
-from matcat.sources.html_pages import PAIRS_SCHEMA, pairs_batches
+from matcat.sources.html_pages import PAIRS_COLUMNS, pairs_batches
 
 # label -> (column, type); types: int (commas dropped), float, percent, bool, str
 PAGE_FIELDS = {
@@ -70,10 +70,15 @@ def _typed(value: Column, kind: str) -> Column:
     return value
 
 
-def page_pair_maps(pages: DataFrame) -> DataFrame:
-    """(page_id, pairs map<label, value>) for every page, via the HTML step."""
-    raw = pages.select("page_id", "html").mapInPandas(pairs_batches, PAIRS_SCHEMA)
-    return raw.select("page_id", F.map_from_arrays("labels", "values").alias("pairs"))
+def page_pair_maps(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """(kept columns, pairs map<label, value>) for every page, via the HTML step.
+
+    Kept columns ride through the Python step, so no join back is needed
+    (which also lets the step run inside a streaming query).
+    """
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.select(*keep).schema.fields)
+    raw = pages.select(*keep, "html").mapInPandas(pairs_batches, f"{fields}, {PAIRS_COLUMNS}")
+    return raw.select(*keep, F.map_from_arrays("labels", "values").alias("pairs"))
 
 
 def page_pairs(pages: DataFrame) -> DataFrame:
@@ -83,16 +88,15 @@ def page_pairs(pages: DataFrame) -> DataFrame:
 
 def typed_fetches(pages: DataFrame) -> DataFrame:
     """Every fetch with its typed statistics and whether any field is set."""
-    maps = page_pair_maps(pages)
-    meta = pages.select("page_id", "group", "name", "fetched_at")
+    maps = page_pair_maps(pages, keep=("page_id", "group", "name", "fetched_at"))
     typed = maps.select(
-        "page_id",
+        "page_id", "group", "name", "fetched_at",
         *[_typed(F.element_at("pairs", F.lit(label)), kind).alias(col) for label, (col, kind) in PAGE_FIELDS.items()],
     )
     has_field = F.lit(False)
     for col in STAT_COLUMNS:
         has_field = has_field | F.col(col).isNotNull()
-    return meta.join(typed, "page_id").withColumn("has_field", has_field)
+    return typed.withColumn("has_field", has_field)
 
 
 def page_ingest(pages: DataFrame) -> DataFrame:

@@ -145,17 +145,20 @@ def page_pairs(html: str | None) -> dict[str, str]:
 
 
 def pairs_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: (page_id, html) -> (page_id, labels, values)."""
+    """mapInPandas body: (html, other columns) -> (other columns, labels, values)."""
     for pdf in batches:
         labels, values = [], []
         for html in pdf["html"]:
             pairs = page_pairs(html)
             labels.append(list(pairs.keys()))
             values.append(list(pairs.values()))
-        yield pd.DataFrame({"page_id": pdf["page_id"], "labels": labels, "values": values})
+        out = pdf.drop(columns=["html"])
+        out["labels"] = labels
+        out["values"] = values
+        yield out
 
 
-PAIRS_SCHEMA = "page_id bigint, labels array<string>, values array<string>"
+PAIRS_COLUMNS = "labels array<string>, values array<string>"
 
 
 ship_with_tasks(__name__)
