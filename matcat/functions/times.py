@@ -23,3 +23,14 @@ def age_micros(ts: Column | str, as_of: Column) -> Column:
     """as_of - ts in microseconds."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_diff("MICROSECOND", ts.cast("timestamp_ntz"), as_of.cast("timestamp_ntz"))
+
+
+def utc_instant(ts: Column | str) -> Column:
+    """A zone-less UTC wall-clock time as a TIMESTAMP instant, whatever the session zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ts.cast("timestamp_ntz")).cast("timestamp")
+
+
+def with_instants(df, *names: str):
+    """``df`` with the named zone-less time columns turned into instants, in place."""
+    return df.withColumns({n: utc_instant(n) for n in names})

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matcat.functions.times import as_of_literal
+from matcat.functions.times import as_of_literal, with_instants
 
 from matcat.operators import catalog as cat
 from matcat.session import work_path
@@ -52,7 +52,8 @@ def write_catalog(files: DataFrame, out_dir: str) -> dict[str, str]:
 def catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every catalog file; write catalog, rejects and header tables."""
     paths = write_catalog(catalog_files(spark, tables_dir), work_path(spark, "catalog_ingest"))
-    return spark.read.parquet(paths["catalog"]).select(*cat.CATALOG_COLUMNS)
+    saved = spark.read.parquet(paths["catalog"])
+    return saved.withColumn("snapshot_id", F.col("snapshot_id").cast("bigint")).select(*cat.CATALOG_COLUMNS)
 
 
 def catalog_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def catalog_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_header(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.catalog_header(catalog_files(spark, tables_dir))
+    return with_instants(cat.catalog_header(catalog_files(spark, tables_dir)), "fetched_at")
 
 
 def catalog_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def snapshot_latest(
     files = catalog_files(spark, tables_dir)
     if as_of is None:
         as_of = latest_fetch_time(spark, tables_dir) + _dt.timedelta(minutes=30)
-    return cat.snapshot_latest(files, as_of_literal(as_of), ttl_seconds, force_refresh)
+    return with_instants(cat.snapshot_latest(files, as_of_literal(as_of), ttl_seconds, force_refresh), "fetched_at")
 
 
 def duplicate_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matcat.functions.times import as_of_literal
+from matcat.functions.times import as_of_literal, with_instants
 
 from matcat.operators import pages as pg
 from matcat.plans.catalog import current_catalog
@@ -53,7 +53,7 @@ def page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = write_page_stats(
         page_stats(spark, tables_dir), page_cache_table(spark, tables_dir), work_path(spark, "page_ingest")
     )
-    return spark.read.parquet(paths["stats"]).select(*pg.STATS_COLUMNS)
+    return with_instants(spark.read.parquet(paths["stats"]).select(*pg.STATS_COLUMNS), "fetched_at")
 
 
 def page_cache_read(
@@ -63,12 +63,19 @@ def page_cache_read(
     return pg.page_cache_read(page_cache_table(spark, tables_dir), as_of_literal(as_of), ttl_days)
 
 
+def page_cache_entries(
+    spark: SparkSession, tables_dir: str, as_of: _dt.datetime | None = None, ttl_days: int = 365
+) -> DataFrame:
+    """The fresh page cache entries, cache times as instants."""
+    return with_instants(page_cache_read(spark, tables_dir, as_of, ttl_days), "cached_at")
+
+
 def page_cache_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge fresh pages into the cache and rewrite it as one table."""
     merged = pg.page_cache_merge(page_cache_table(spark, tables_dir), page_stats(spark, tables_dir))
     path = work_path(spark, "page_cache")
     merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return with_instants(spark.read.parquet(path), "cached_at")
 
 
 def enriched_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matcat.functions.times import with_instants
 from matcat.operators import catalog as cat
 from matcat.plans.manifest import all_formats_manifest
 from matcat.session import work_path
@@ -56,10 +57,11 @@ def page_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     pages = table_stream(spark, tables_dir, DETAIL_PAGES, "page_id", "group", "name", "html", "fetched_at")
     for _ in range(2):
         _run(ingest.start_page_ingest(pages, out, os.path.join(out, "_checkpoint")))
-    return ingest.page_stats_table(spark, out).select(
+    stats = ingest.page_stats_table(spark, out).select(
         "group", "name", "page_id", "fetched_at", "page_status", "structural_rank", "condition_number",
         "cholesky_candidate",
     )
+    return with_instants(stats, "fetched_at")
 
 
 def landing_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
