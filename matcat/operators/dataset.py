@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matcat.operators.ranking import first_rows
+
 SIZE_CLASSES = ("Small", "Medium", "Large")
 
 
@@ -50,8 +52,7 @@ def top_per_group(
     hits = rows.join(
         F.broadcast(texts), F.contains(F.lower(F.col("group")), F.lower(F.col("wanted"))), "inner"
     )
-    w = Window.partitionBy("wanted_pos").orderBy("snapshot_id", "matrix_id")
-    ranked = hits.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_group).drop("_rn")
+    ranked = first_rows(hits, "wanted_pos", ["snapshot_id", "matrix_id"], F.lit(per_group), per_group)
     return ranked.select("wanted_pos", "wanted", "snapshot_id", "matrix_id", "group", "name", "rows", "cols", "nnz")
 
 

@@ -9,12 +9,13 @@ a day's request log is answered in one pass over the catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matcat.functions.pynum import BLANK_PATTERN, py_float, py_float_ok, py_strip
 from matcat.functions.text import py_repr_double
 from matcat.operators.filters import FLOAT_RANGES, INT_RANGES, PAGE_RANGES, TEXT_OPTIONS, predicate
+from matcat.operators.ranking import first_rows
 
 INT_RANGE_OPTIONS = ("size", "rows", "cols", "nnz", "rank", "null_dim", "scc", "dmperm_blocks", "structural_rank")
 FLOAT_RANGE_OPTIONS = ("cond", "norm")
@@ -246,12 +247,11 @@ def match_searches(compiled: DataFrame, rows: DataFrame, batches: int = 1) -> Da
 def first_per_search(matched: DataFrame, max_limit: int) -> DataFrame:
     """Keep each search's first ``limit`` rows and attach the total count.
 
-    ``max_limit`` (the largest limit of any search) is a literal, so Spark
-    plans a group limit that trims each search to that many rows before the
-    shuffle; the exact per-search limit is applied after it.
+    ``max_limit`` (the largest limit of any search) picks the plan: a
+    window with a group limit that trims each search before the shuffle,
+    or, for large limits, numbering that never gathers one search in one
+    task (``ranking.first_rows``).
     """
     totals = matched.groupBy("search_id").agg(F.count("*").alias("total"))
-    w = Window.partitionBy("search_id").orderBy("snapshot_id", "matrix_id")
-    ranked = matched.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(max(max_limit, 0)))
-    kept = ranked.where(F.col("_rn") <= F.col("limit")).drop("_rn")
+    kept = first_rows(matched, "search_id", ["snapshot_id", "matrix_id"], F.col("limit"), max_limit)
     return kept.join(totals, "search_id", "inner")
