@@ -72,7 +72,8 @@ def predicate(
         add(o.isNotNull(), (cat("rows") == cat("cols")) == o)
     for name, column in list(INT_RANGES.items()) + list(FLOAT_RANGES.items()):
         lo, hi = opt(f"{name}_lo"), opt(f"{name}_hi")
-        if lo is None and hi is None:
+        # A range set with both ends open still rejects a null value.
+        if lo is None and hi is None and opt(f"{name}_set") is None:
             continue
         lo = F.lit(None) if lo is None else lo
         hi = F.lit(None) if hi is None else hi
@@ -119,6 +120,8 @@ class FilterSpec:
     cholesky: bool | None = None
 
     def _option(self, key: str) -> Column | None:
+        if key.endswith("_set") and key[: -len("_set")] in INT_RANGES | FLOAT_RANGES:
+            return F.lit(True) if getattr(self, key[: -len("_set")]) is not None else None
         for suffix, idx in (("_lo", 0), ("_hi", 1)):
             if key.endswith(suffix) and key[: -len(suffix)] in INT_RANGES | FLOAT_RANGES:
                 rng = getattr(self, key[: -len(suffix)])
