@@ -110,3 +110,76 @@ def in_range(v, rng, nan_passes=False):
         return True
     lo, hi = rng
     return (lo is None or v >= lo) and (hi is None or v <= hi)
+
+
+# Header label -> (column, type) of the detail-page statistics.
+PAGE_FIELDS = [
+    ("Structural Rank", "structural_rank", "int"), ("Structural Rank Full", "structural_rank_full", "bool"),
+    ("Num Dmperm Blocks", "num_dmperm_blocks", "int"), ("Strongly Connect Components", "num_strong_components", "int"),
+    ("Num Explicit Zeros", "num_explicit_zeros", "int"), ("Pattern Symmetry", "page_pattern_symmetry", "pct"),
+    ("Numeric Symmetry", "page_numeric_symmetry", "pct"), ("Cholesky Candidate", "cholesky_candidate", "bool"),
+    ("Positive Definite", "page_positive_definite", "bool"), ("Type", "rb_type", "str"),
+    ("Matrix Norm", "matrix_norm", "float"), ("Minimum Singular Value", "min_singular_value", "float"),
+    ("Condition Number", "condition_number", "float"), ("Rank", "numerical_rank", "int"),
+    ("sprank(A)-rank(A)", "rank_deficiency", "int"), ("Null Space Dimension", "null_space_dim", "int"),
+    ("Full Numerical Rank?", "full_numerical_rank", "bool"), ("Date", "date", "str"), ("Author", "author", "str"),
+    ("Editor", "editor", "str"),
+]
+
+
+def page_pairs(html):
+    """label -> value of one page, or None when the page nests tables."""
+    from html.parser import HTMLParser
+
+    labels = {f[0] for f in PAGE_FIELDS}
+
+    class Pairs(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.tables, self.nested, self.out, self.row, self.cell = [], False, {}, None, None
+
+        def handle_starttag(self, tag, attrs):
+            if tag == "table":
+                self.tables.append("table" in (dict(attrs).get("class") or "").split())
+                self.nested = self.nested or len(self.tables) > 1
+            elif self.tables == [True]:
+                if tag == "tr":
+                    self.row = {"th": None, "td": None}
+                elif tag in ("th", "td") and self.row is not None and self.row[tag] is None and self.cell is None:
+                    self.cell = (tag, [])
+
+        def handle_endtag(self, tag):
+            if tag == "table":
+                if self.tables:
+                    self.tables.pop()
+            elif self.tables == [True]:
+                if self.cell is not None and tag == self.cell[0]:
+                    self.row[tag] = "".join(p.strip() for p in self.cell[1])
+                    self.cell = None
+                elif tag == "tr" and self.row is not None:
+                    if self.row["th"] in labels and self.row["td"]:
+                        self.out[self.row["th"]] = self.row["td"]
+                    self.row = None
+
+        def handle_data(self, data):
+            if self.cell is not None:
+                self.cell[1].append(data)
+
+    p = Pairs()
+    p.feed(html or "")
+    p.close()
+    return None if p.nested else p.out
+
+
+def page_value(text, kind):
+    """A page value typed by the Python rules of its field."""
+    if kind == "int":
+        return py_int(text.replace(",", ""))
+    if kind == "float":
+        return py_float(text)
+    if kind == "pct":
+        v = py_float(text.replace("%", ""))
+        return None if v is None else v / 100
+    if kind == "bool":
+        return text.lower() in ("yes", "true", "1")
+    return text
