@@ -26,6 +26,7 @@ from matcat.functions.pynum import (
     py_int,
     py_strip,
 )
+from matcat.operators.ranking import positions
 
 CATALOG_COLUMNS = [
     "snapshot_id", "matrix_id", "group", "name", "rows", "cols", "nnz", "real", "binary",
@@ -355,9 +356,11 @@ def snapshot_changes(files: DataFrame) -> DataFrame:
 def groups_ranked(current: DataFrame) -> DataFrame:
     """Distinct groups with their rank in code-point order."""
     distinct = current.select("group").distinct()
-    # UTF-8 byte order equals code-point order; rank the distinct list only.
-    w = Window.orderBy(F.col("group").cast("binary"))
-    return distinct.select("group", F.row_number().over(w).cast("bigint").alias("rank"))
+    # UTF-8 byte order equals code-point order.  One ranking over all groups
+    # is numbered by range partitions and offsets, never in a single task.
+    keyed = distinct.select(F.lit(0).alias("_all"), "group", F.col("group").cast("binary").alias("_order"))
+    ranked = positions(keyed, "_all", ["_order"], name="rank")
+    return ranked.select("group", F.col("rank").cast("bigint").alias("rank"))
 
 
 def group_count(current: DataFrame) -> DataFrame:
