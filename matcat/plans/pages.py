@@ -70,6 +70,53 @@ def page_cache_entries(
     return with_instants(page_cache_read(spark, tables_dir, as_of, ttl_days), "cached_at")
 
 
+# The same job in DuckDB SQL over the input tables: as_of is the newest page
+# fetch, TTL 365 days; on equal cache times the row with the largest fields wins.
+PAGE_CACHE_READ_SQL = r"""
+with now_at as (select max(fetched_at) as t from detail_pages),
+usable as (
+  select cache_key, cached_at, cast(fields as json) as j
+  from page_cache
+  where fields is not null and json_valid(fields) and json_type(cast(fields as json)) = 'OBJECT'
+    and strpos(cache_key, '/') > 0
+),
+typed as (
+  select cache_key,
+         split_part(cache_key, '/', 1) as "group",
+         substr(cache_key, strpos(cache_key, '/') + 1) as name,
+         cached_at,
+         case when json_type(j, '$.structural_rank') in ('BIGINT', 'UBIGINT')
+              then try_cast(j->>'$.structural_rank' as bigint) end as structural_rank,
+         case when json_type(j, '$.num_dmperm_blocks') in ('BIGINT', 'UBIGINT')
+              then try_cast(j->>'$.num_dmperm_blocks' as bigint) end as num_dmperm_blocks,
+         case when json_type(j, '$.page_pattern_symmetry') in ('BIGINT', 'UBIGINT', 'DOUBLE')
+              then try_cast(j->>'$.page_pattern_symmetry' as double) end as page_pattern_symmetry,
+         case when json_type(j, '$.cholesky_candidate') = 'BOOLEAN'
+              then cast(j->>'$.cholesky_candidate' as boolean) end as cholesky_candidate,
+         case when json_type(j, '$.rb_type') = 'VARCHAR' then j->>'$.rb_type' end as rb_type,
+         case when json_type(j, '$.date') = 'VARCHAR' then j->>'$.date' end as date,
+         case when json_type(j, '$.condition_number') in ('BIGINT', 'UBIGINT', 'DOUBLE')
+              then try_cast(j->>'$.condition_number' as double) end as condition_number,
+         case when json_type(j, '$.numerical_rank') in ('BIGINT', 'UBIGINT')
+              then try_cast(j->>'$.numerical_rank' as bigint) end as numerical_rank
+  from usable, now_at
+  where date_diff('microsecond', cached_at, now_at.t) < 365 * 86400 * cast(1000000 as bigint)
+),
+ranked as (
+  select *, row_number() over (
+    partition by cache_key
+    order by cached_at desc, "group" desc, name desc, structural_rank desc nulls last,
+             num_dmperm_blocks desc nulls last, page_pattern_symmetry desc nulls last,
+             cholesky_candidate desc nulls last, rb_type desc nulls last, date desc nulls last,
+             condition_number desc nulls last, numerical_rank desc nulls last) as rn
+  from typed
+)
+select cache_key, "group", name, cached_at, structural_rank, num_dmperm_blocks, page_pattern_symmetry,
+       cholesky_candidate, rb_type, date, condition_number, numerical_rank
+from ranked where rn = 1
+"""
+
+
 def page_cache_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge fresh pages into the cache and rewrite it as one table."""
     merged = pg.page_cache_merge(page_cache_table(spark, tables_dir), page_stats(spark, tables_dir))

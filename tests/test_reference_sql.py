@@ -6,14 +6,15 @@ import os
 import duckdb
 import pytest
 
-from matcat.plans import landing, lookup
+from matcat.plans import landing, lookup, pages
 
-TABLES = ("landed_files", "matrix_requests")
+TABLES = ("landed_files", "matrix_requests", "page_cache", "detail_pages")
 CASES = [
     (landing.checksum_read, landing.CHECKSUM_READ_SQL),
     (landing.checksum_verify, landing.CHECKSUM_VERIFY_SQL),
     (landing.stale_partials, landing.STALE_PARTIALS_SQL),
     (lookup.resolve_identifier, lookup.RESOLVE_IDENTIFIER_SQL),
+    (pages.page_cache_entries, pages.PAGE_CACHE_READ_SQL),
 ]
 
 
