@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matcat.functions.pynum import BLANK_PATTERN, py_float, py_float_ok, py_strip
 from matcat.functions.text import py_repr_double
-from matcat.operators.filters import FLOAT_RANGES, INT_RANGES, PAGE_RANGES, TEXT_OPTIONS, predicate
+from matcat.operators.filters import PAGE_RANGES, TEXT_OPTIONS, predicate
 from matcat.operators.ranking import first_rows
 
 INT_RANGE_OPTIONS = ("size", "rows", "cols", "nnz", "rank", "null_dim", "scc", "dmperm_blocks", "structural_rank")
