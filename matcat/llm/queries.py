@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matcat.llm import bpe, context_tree, language_id, multiset_hash, neighbours, simhash, warc
+from matcat.llm import bpe, context_tree, decontamination, language_id, line_dedup, multiset_hash, neighbours, simhash, substring_dedup, warc
 from matcat.session import work_path
 from matcat.sources.tables import read_table
 
@@ -90,3 +90,25 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archives(pages, folder)
     history = warc.capture_history(warc.read_archives(spark, folder))
     return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "position")
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes left of every document once strings of 200 bytes that occur twice are gone."""
+    out = substring_dedup.remove_repeated_strings(read_table(spark, tables_dir, DOCUMENTS, "doc_id", "text"))
+    return out.select("doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words left of every document once 20-word passages that occurred earlier are gone."""
+    out = substring_dedup.remove_repeated_passages(read_table(spark, tables_dir, DOCUMENTS, "doc_id", "text"))
+    return out.select("doc_id", F.col("n_symbols").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier one."""
+    return line_dedup.deduplicate_lines(read_table(spark, tables_dir, DOCUMENTS, "doc_id", "text")).select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each benchmark item found in each document, with the place and similarity of its best window."""
+    return decontamination.leaks(read_table(spark, tables_dir, DOCUMENTS, "doc_id", "text"), read_table(spark, tables_dir, "benchmark", "item_id", "text"))
