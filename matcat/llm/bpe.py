@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Unicode White_Space; a text may be cut before such a run without changing its pieces.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-#: Words a worker remembers before it starts anew (about 60 MB).
+#: Words, and merged pieces, that a worker remembers before it starts anew (about 60 MB each).
 REMEMBERED_WORDS = 300_000
 
 
@@ -95,6 +95,7 @@ class Encoder(dict):
     def __init__(self, tokens: list[bytes], table: PerfectHash, pattern: str):
         super().__init__()
         self.tokens, self.table = tokens, table
+        self.merged: dict[bytes, list[int]] = {}
         self.pieces = regex.compile(pattern).findall
         self.words = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
         rank = {t: i for i, t in enumerate(tokens)}
@@ -107,6 +108,8 @@ class Encoder(dict):
     def ids(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+        if len(self.merged) > REMEMBERED_WORDS:
+            self.merged.clear()
         return b"".join(map(self.__getitem__, self.words(text)))
 
     def __missing__(self, word: str) -> bytes:
@@ -117,7 +120,9 @@ class Encoder(dict):
             if self.tokens[i] == raw:
                 ids.append(i)
             else:
-                ids.extend(self.merge(raw))
+                if raw not in self.merged:
+                    self.merged[raw] = self.merge(raw)
+                ids.extend(self.merged[raw])
         self[word] = out = np.array(ids, np.int32).tobytes()
         return out
 
@@ -152,15 +157,18 @@ class Tokenizer:
         tokens = read_ranks(ranks_path)
         self.pattern = pattern
         table = PerfectHash.build(tokens)
-        self.shared = spark.sparkContext.broadcast((tokens, table.shift, table.slots))
+        # The last part stays empty here; each worker keeps its encoder there from task to task.
+        self.shared = spark.sparkContext.broadcast((tokens, table.shift, table.slots, {}))
 
     def encode(self, docs: DataFrame, text: str = "text", ids: str = "token_ids") -> DataFrame:
         """``docs`` with the token ids of ``text`` as an array."""
         shared, pattern = self.shared, self.pattern
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokens, shift, slots = shared.value
-            encoder = Encoder(tokens, PerfectHash(shift, slots), pattern)
+            tokens, shift, slots, kept = shared.value
+            if pattern not in kept:
+                kept[pattern] = Encoder(tokens, PerfectHash(shift, slots), pattern)
+            encoder = kept[pattern]
             for batch in batches:
                 for part in _slices(batch):
                     found = [encoder.ids(t) if t else b"" for t in part.column(text).to_pylist()]
