@@ -9,6 +9,9 @@ from matcat.operators.ranking import first_rows
 
 SIZE_CLASSES = ("Small", "Medium", "Large")
 
+#: Quotes doubled inside quotes, and blanks at the ends of texts kept.
+CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def density_columns(df: DataFrame) -> DataFrame:
     """density = nnz/(rows*cols), aspect_ratio = rows/cols (double, null on /0); size class by rows."""
@@ -68,5 +71,11 @@ def pivot_sizes(top: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header line per file, standard quoting, overwriting earlier output."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """CSV with a header line per file, overwriting earlier output; null is empty, empty text is ``""``."""
+    df.write.mode("overwrite").options(**CSV_TEXT).option("header", True).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What :func:`write_csv` wrote, with blanks, line breaks, empty texts and nulls as they were."""
+    # No text equals this null value, so only fields without quotes are null.
+    return spark.read.schema(schema).options(**CSV_TEXT).option("header", True).option("multiLine", True).option("nullValue", "\0").csv(path)

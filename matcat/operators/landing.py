@@ -32,7 +32,7 @@ def is_data_file(c: str = "path") -> Column:
 def checksum_read(landed: DataFrame) -> DataFrame:
     """(target, expected): first white-space token of each ``.md5`` file."""
     side = landed.where(_ends("path", ".md5")).select("path", "content")
-    text = F.regexp_replace(F.decode("content", "UTF-8"), rf"\A{PY_WS}+|{PY_WS}+\z", "")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), rf"\A{PY_WS}+|{PY_WS}+\z", "")
     first = F.element_at(F.split(text, f"{PY_WS}+"), 1)
     return side.select(
         F.expr("substring(path, 1, length(path) - 4)").alias("target"),

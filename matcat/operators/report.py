@@ -84,7 +84,8 @@ def _percent(c: Column) -> Column:
         F.when(F.isnan(c), F.lit("nan%"))
         .when(scaled == float("inf"), F.lit("inf%"))
         .when(scaled == float("-inf"), F.lit("-inf%"))
-        .otherwise(F.concat(F.bround(scaled, 0).cast("decimal(38,0)").cast("string"), F.lit("%")))
+        .when(F.abs(scaled) >= 1e37, F.concat(F.format_string("%.0f", scaled), F.lit("%")))
+        .otherwise(F.concat(F.bround(scaled, 0).try_cast("decimal(38,0)").cast("string"), F.lit("%")))
     )
 
 

@@ -53,7 +53,10 @@ def parse_ranges(texts: DataFrame, integer: bool) -> DataFrame:
         return ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
     def number(v: str) -> Column:
-        return F.col(v).try_cast("bigint") if integer else F.col(v)
+        if not integer:
+            return F.col(v)
+        # Ends beyond the bigint range bound it as its own ends do.
+        return F.when(F.col(v) >= 2.0**63, F.lit(2**63 - 1)).when(F.col(v) < -(2.0**63), F.lit(-(2**63))).otherwise(F.col(v).try_cast("bigint"))
 
     valued = parsed.select(
         *keep, "text", "has_colon",

@@ -39,4 +39,4 @@ def dataset_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     path = out_dir or work_path(spark, "dataset_csv")
     ds.write_csv(analysis_set(spark, tables_dir), path)
     schema = "wanted string, group string, name string, rows bigint, cols bigint, nnz bigint, density double, aspect_ratio double, size_category string"
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return ds.read_csv(spark, path, schema)

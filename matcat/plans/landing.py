@@ -60,13 +60,14 @@ def archive_main_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_landing(
-    spark: SparkSession, tables_dir: str, extract: bool = True, max_bytes: int | None = None, keep_archives: bool = True
+    spark: SparkSession, tables_dir: str, extract: bool = True, max_bytes: int | None = None, keep_archives: bool = False
 ) -> dict[str, str]:
     """The landing job: status table plus members of landed archives.
 
     Archive rows are written once and read back, so the Python unpack step
     runs a single time and the status and member tables share its result.
-    ``keep_archives`` decides whether member bytes are kept in the output.
+    Landed archives are replaced by their members; with ``keep_archives`` they
+    are stored too, as (path, content).
     """
     out = work_path(spark, "landing")
     landed = landed_files(spark, tables_dir)
@@ -79,10 +80,13 @@ def run_landing(
         F.col("output_path").alias("archive")
     )
     members = ld.archive_members(rows).join(landed_ok, "archive", "left_semi")
-    if not keep_archives:
-        members = members.drop("content")
     members.write.mode("overwrite").parquet(os.path.join(out, "members"))
-    return {"status": os.path.join(out, "status"), "members": os.path.join(out, "members")}
+    tables = {"status": os.path.join(out, "status"), "members": os.path.join(out, "members")}
+    if keep_archives:
+        tables["archives"] = os.path.join(out, "archives")
+        kept = landed.select("path", "content").join(landed_ok.withColumnRenamed("archive", "path").distinct(), "path", "left_semi")
+        kept.write.parquet(tables["archives"])
+    return tables
 
 
 def landing_status(spark: SparkSession, tables_dir: str) -> DataFrame:

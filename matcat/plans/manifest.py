@@ -10,6 +10,7 @@ from matcat.operators import manifest as mf
 from matcat.operators.filters import FilterSpec
 from matcat.plans.catalog import current_catalog
 from matcat.plans.lookup import BASE_URL, LANDING_DIR
+from matcat.plans.search import matching
 from matcat.session import work_path
 
 # The registered manifest plans every current matrix.
@@ -27,7 +28,7 @@ def manifest_for(
     max_files: int | None = None,
 ) -> DataFrame:
     mf.check_format(fmt)
-    matches = current_catalog(spark, tables_dir).where(spec.catalog_part().to_column())
+    matches = matching(spark, tables_dir, spec)
     return mf.bulk_manifest(matches, fmt, base_url, out_dir, flat, max_files)
 
 

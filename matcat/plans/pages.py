@@ -24,9 +24,15 @@ def page_cache_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PAGE_CACHE, "cache_key", "fields", "cached_at")
 
 
-def page_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed statistics per (group, name), computed from the raw pages."""
-    return pg.page_ingest(detail_pages(spark, tables_dir))
+def page_stats(spark: SparkSession, tables_dir: str, matrices: DataFrame | None = None) -> DataFrame:
+    """Typed statistics per (group, name), computed from the raw pages.
+
+    With ``matrices`` only their pages are parsed.
+    """
+    pages = detail_pages(spark, tables_dir)
+    if matrices is not None:
+        pages = pages.join(matrices.select("group", "name").distinct(), ["group", "name"], "left_semi")
+    return pg.page_ingest(pages)
 
 
 def cache_as_of(spark: SparkSession, tables_dir: str) -> _dt.datetime:

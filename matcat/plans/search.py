@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from matcat.operators import report
 from matcat.operators import searches as srch
 from matcat.operators.filters import FilterSpec
+from matcat.operators.pages import enrich
 from matcat.plans.catalog import current_catalog
-from matcat.plans.pages import enriched_catalog
+from matcat.plans.pages import enriched_catalog, page_stats
 from matcat.session import work_path
 from matcat.sources.tables import SEARCH_REQUESTS, read_table
 
@@ -80,28 +81,26 @@ def search_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("search_id", "snapshot_id", "matrix_id", "group", "name", "total")
 
 
-def list_top(rows: DataFrame, spec: FilterSpec, limit: int = srch.DEFAULT_LIMIT) -> DataFrame:
-    return report.first_with_total(rows.where(spec.to_column()), limit)
+def matching(spark: SparkSession, tables_dir: str, spec: FilterSpec) -> DataFrame:
+    """Current-catalog rows that pass ``spec``: catalog options prune first, then pages join the survivors."""
+    rows = current_catalog(spark, tables_dir).where(spec.catalog_part().to_column())
+    if spec.needs_pages():
+        rows = enrich(rows, page_stats(spark, tables_dir, rows)).where(spec.to_column())
+    return rows
 
 
 def list_matrices(spark: SparkSession, tables_dir: str, spec: FilterSpec = LIST_SPEC, limit: int = 20) -> DataFrame:
-    return report.list_rows(list_top(current_catalog(spark, tables_dir), spec.catalog_part(), limit))
+    return report.list_rows(report.first_with_total(matching(spark, tables_dir, spec), limit))
 
 
 def list_verbose(spark: SparkSession, tables_dir: str, spec: FilterSpec = LIST_SPEC, limit: int = 20) -> DataFrame:
-    return report.list_verbose_rows(list_top(current_catalog(spark, tables_dir), spec.catalog_part(), limit))
+    return report.list_verbose_rows(report.first_with_total(matching(spark, tables_dir, spec), limit))
 
 
 def list_with_page_filter(
     spark: SparkSession, tables_dir: str, spec: FilterSpec = PAGE_LIST_SPEC, limit: int = 20
 ) -> DataFrame:
-    """Two-phase list: catalog options prune first, pages join the survivors."""
-    from matcat.operators.pages import enrich
-    from matcat.plans.pages import page_stats
-
-    candidates = current_catalog(spark, tables_dir).where(spec.catalog_part().to_column())
-    rows = enrich(candidates, page_stats(spark, tables_dir)) if spec.needs_pages() else candidates
-    return report.list_page_rows(list_top(rows, spec, limit))
+    return report.list_page_rows(report.first_with_total(matching(spark, tables_dir, spec), limit))
 
 
 def filter_spd(spark: SparkSession, tables_dir: str, want: bool = True) -> DataFrame:

@@ -11,6 +11,7 @@ holds at most one member plus one output batch.
 
 from __future__ import annotations
 
+import gzip
 import io
 import tarfile
 from collections.abc import Iterator
@@ -40,15 +41,20 @@ def unsafe_reason(name: str) -> str | None:
 
 
 def _scan(content: bytes) -> list[tarfile.TarInfo]:
-    """All members of a gzip tar, reading every byte; raises if it is not one."""
+    """All members of a gzip tar; raises if it is not one.
+
+    Reads to the end of the gzip stream, whose last bytes hold its checksum and length.
+    """
     members = []
-    with tarfile.open(fileobj=io.BytesIO(content), mode="r|gz") as tar:
+    with gzip.GzipFile(fileobj=io.BytesIO(content)) as raw, tarfile.open(fileobj=raw, mode="r|") as tar:
         for info in tar:
             members.append(info)
             if info.isfile():
                 f = tar.extractfile(info)
                 while f.read(1 << 20):
                     pass
+        while raw.read(1 << 20):
+            pass
     return members
 
 
@@ -64,13 +70,13 @@ def archive_rows(archive: str, content: bytes | None) -> Iterator[tuple]:
     try:
         members = _scan(content or b"")
     except Exception as exc:
-        yield _row(archive, "status", status="corrupt_archive", error=f"{type(exc).__name__}: {exc}"[:500])
+        yield _row(archive, "status", status="corrupt_archive", error=f"{type(exc).__name__}: {exc}")
         return
     unsafe = [(m.name, unsafe_reason(m.name)) for m in members if unsafe_reason(m.name)]
     for name, reason in unsafe:
         yield _row(archive, "unsafe", member=name, reason=reason)
     if unsafe:
-        yield _row(archive, "status", status="unsafe_member", error=f"unsafe member {unsafe[0][0][:200]}")
+        yield _row(archive, "status", status="unsafe_member", error=f"unsafe member {unsafe[0][0]}")
         return
     if not any(m.isfile() for m in members):
         yield _row(archive, "status", status="no_files", error="archive holds no regular file")

@@ -60,7 +60,9 @@ def start_catalog_ingest(files: DataFrame, out_dir: str, checkpoint: str, trigge
         stored = _read_log(spark, out_dir, "header")
         fresh = batch
         if stored is not None:
-            fresh = batch.join(stored.select("snapshot_id"), "snapshot_id", "left_anti")
+            # A replayed batch must not see what its first attempt wrote.
+            earlier = stored.where(F.col("batch") < batch_id).select("snapshot_id")
+            fresh = batch.join(earlier, "snapshot_id", "left_anti")
         lines = cat.catalog_lines(fresh)
         lines.where("valid").select(*cat.CATALOG_COLUMNS).write.mode("overwrite").parquet(
             _batch_dir(out_dir, "catalog", batch_id)
