@@ -70,7 +70,7 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", key: str = "doc_id")
     ranks = F.from_json(F.lit(json.dumps(rank)), "array<long>")
 
     # The rank of a word's bucket, then the rest of its hash: ascending order is rare first.
-    ordered = F.array_sort(F.transform(_word_hashes(F.col("line")), lambda h: F.shiftleft(F.get(ranks, h.bitwiseAND(BUCKETS - 1).cast("int")), 51).bitwiseOR(F.shiftrightunsigned(h, 13))))
+    ordered = F.sort_array(F.transform(_word_hashes(F.col("line")), lambda h: F.shiftleft(F.get(ranks, h.bitwiseAND(BUCKETS - 1).cast("int")), 51).bitwiseOR(F.shiftrightunsigned(h, 13))))
     sets = lines.select("id", "doc", "no", F.explode(F.array(ordered)).alias("words")).select(
         "id", "doc", "no", F.xxhash64("words").alias("set"), F.size("words").alias("n"),
         F.expr(f"slice(words, 1, int(size(words) - ceil(size(words) * {THRESHOLD}) + 1))").alias("prefix"),
@@ -78,13 +78,12 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", key: str = "doc_id")
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets").where("n > 0")
     place = F.struct("id", "doc", "no")
-    groups = sets.groupBy("set", "n", "prefix").agg(F.min(place).alias("first"))
-    pairs = similar_sets(groups, folder)
+    pairs = similar_sets(sets.select("set", "n", "prefix").distinct(), folder)
 
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     firsts = sets.groupBy("set").agg(F.min(place).alias("first"))
     known = wanted.join(firsts, "set").select("set", "first", "first.*")
-    texts = known.join(lines.select("doc", "no", "line").distinct(), ["doc", "no"]).select("set", "first", _word_hashes(F.col("line")).alias("w"))
+    texts = known.join(lines.select("doc", "no", "line"), ["doc", "no"]).groupBy("set", "first").agg(F.first(_word_hashes(F.col("line"))).alias("w"))
     both = pairs.join(texts.select(F.col("set").alias("a"), F.col("first").alias("fa"), F.col("w").alias("wa")), "a").join(
         texts.select(F.col("set").alias("b"), F.col("first").alias("fb"), F.col("w").alias("wb")), "b"
     )
