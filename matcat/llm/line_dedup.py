@@ -6,7 +6,10 @@ similarity of ``THRESHOLD`` or more; this is judged on the input, not on what
 is left.  Lines with equal word sets are one row of the join.  Words are
 ordered from rare to frequent, and two sets that similar share a word among
 the first few (prefix filter), early enough (positional filter) and have
-similar sizes (length filter); what passes is verified on the words.
+similar sizes (length filter).  Each set also has 64 parity bits, every word
+turning one over: as many bits as differ, so many words at least are in only
+one of two sets, which rules out most chance matches inside the join.  What
+passes is verified on the words.
 
 Defined results: null texts stay null; a line without words never goes; rows
 without an id come first; repeated rows count as one document, so they don't
@@ -23,12 +26,13 @@ from pyspark.sql import functions as F
 from matcat.session import work_path
 
 THRESHOLD = 0.8
+SPACE = r"[\x20\x09-\x0D]+"
 #: Words are ranked by how frequent their hash bucket is.
-BUCKETS = 1 << 12
+BUCKETS = 1 << 16
 
 
 def _word_hashes(line: Column) -> Column:
-    words = F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    words = F.filter(F.split(line, SPACE), lambda w: w != "")
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
@@ -43,26 +47,31 @@ def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
     return own.select("id", "doc", F.posexplode(F.split("t", "\n")).alias("no", "line"))
 
 
-def similar_sets(lines: DataFrame, folder: str) -> DataFrame:
-    """(a, b): similar but different word sets of ``lines`` (columns set, n, prefix)."""
-    spark = lines.sparkSession
-    entries = lines.where("n > 3").select("set", "n", F.posexplode("prefix").alias("at", "word"))
-    left = entries.select("word", F.col("set").alias("a"), F.col("n").alias("na"), F.col("at").alias("ia"))
-    right = entries.select("word", F.col("set").alias("b"), F.col("n").alias("nb"), F.col("at").alias("ib"))
+def similar_sets(lines: DataFrame) -> DataFrame:
+    """(a, b): word sets of ``lines`` (columns set, n, parity, prefix) that differ but may be similar."""
+    entries = lines.where("n > 3").select("set", "n", "parity", F.posexplode("prefix").alias("at", "word"))
+    left = entries.select("word", F.col("set").alias("a"), F.col("n").alias("na"), F.col("at").alias("ia"), F.col("parity").alias("pa"))
+    right = entries.select("word", F.col("set").alias("b"), F.col("n").alias("nb"), F.col("at").alias("ib"), F.col("parity").alias("pb"))
     overlap = F.ceil((F.col("na") + F.col("nb")) * (THRESHOLD / (1 + THRESHOLD)) - 1e-9)
-    left.join(right, "word").where(
+    return left.join(right, "word").where(
         (F.col("a") < F.col("b")) & (F.least("na", "nb") >= F.greatest("na", "nb") * THRESHOLD - 1e-9)
         & (F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib")) >= overlap)
-    ).select("a", "b").distinct().write.parquet(f"{folder}/candidates")
-    return spark.read.parquet(f"{folder}/candidates")
+        & (F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= F.col("na") + F.col("nb") - overlap * 2)
+    ).select("a", "b").distinct()
 
 
 def deduplicate_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with the later of similar lines removed from ``text``, and n_lines and n_removed_lines (long)."""
     spark = docs.sparkSession
     folder = work_path(spark, "lines")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     lines = _lines(docs, text, key)
-    counted = lines.select(F.explode(_word_hashes(F.col("line"))).alias("h")).groupBy(F.col("h").bitwiseAND(BUCKETS - 1).alias("bucket")).agg(F.count("*").alias("n"))
+    every = docs.select(F.explode(F.split(text, SPACE)).alias("word"))
+    counted = every.groupBy(F.xxhash64("word").bitwiseAND(BUCKETS - 1).alias("bucket")).agg(F.count("*").alias("n"))
     held = {r["bucket"]: r["n"] for r in counted.collect()}  # one row per bucket
     rank = [0] * BUCKETS
     for place, bucket in enumerate(sorted(range(BUCKETS), key=lambda b: (held.get(b, 0), b))):
@@ -70,20 +79,21 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", key: str = "doc_id")
     ranks = F.from_json(F.lit(json.dumps(rank)), "array<long>")
 
     # The rank of a word's bucket, then the rest of its hash: ascending order is rare first.
-    ordered = F.sort_array(F.transform(_word_hashes(F.col("line")), lambda h: F.shiftleft(F.get(ranks, h.bitwiseAND(BUCKETS - 1).cast("int")), 51).bitwiseOR(F.shiftrightunsigned(h, 13))))
-    sets = lines.select("id", "doc", "no", F.explode(F.array(ordered)).alias("words")).select(
+    ordered = F.sort_array(F.transform(_word_hashes(F.col("line")), lambda h: F.shiftleft(F.get(ranks, h.bitwiseAND(BUCKETS - 1).cast("int")), 47).bitwiseOR(F.shiftrightunsigned(h, 17))))
+    sets = saved(lines.select("id", "doc", "no", F.explode(F.array(ordered)).alias("words")).select(
         "id", "doc", "no", F.xxhash64("words").alias("set"), F.size("words").alias("n"),
+        F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, int(w & 63)))").alias("parity"),
         F.expr(f"slice(words, 1, int(size(words) - ceil(size(words) * {THRESHOLD}) + 1))").alias("prefix"),
-    )
-    sets.write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets").where("n > 0")
+    ), "sets").where("n > 0")
     place = F.struct("id", "doc", "no")
-    pairs = similar_sets(sets.select("set", "n", "prefix").distinct(), folder)
+    pairs = saved(similar_sets(sets.select("set", "n", "parity", "prefix").dropDuplicates(["set"])), "pairs")
 
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     firsts = sets.groupBy("set").agg(F.min(place).alias("first"))
-    known = wanted.join(firsts, "set").select("set", "first", "first.*")
-    texts = known.join(lines.select("doc", "no", "line"), ["doc", "no"]).groupBy("set", "first").agg(F.first(_word_hashes(F.col("line"))).alias("w"))
+    # Written tables have a known size, so Spark moves the texts only where these are large too.
+    known = saved(wanted.join(firsts, "set").select("set", "first", "first.doc", "first.no"), "wanted")
+    texts = known.join(lines.select("doc", "no", "line"), ["doc", "no"]).groupBy("set", "first").agg(F.first("line").alias("line"))
+    texts = saved(texts.select("set", "first", _word_hashes(F.col("line")).alias("w")), "words")
     both = pairs.join(texts.select(F.col("set").alias("a"), F.col("first").alias("fa"), F.col("w").alias("wa")), "a").join(
         texts.select(F.col("set").alias("b"), F.col("first").alias("fb"), F.col("w").alias("wb")), "b"
     )
@@ -92,7 +102,7 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", key: str = "doc_id")
     later = both.where(similar).select(F.when(F.col("fa") < F.col("fb"), F.col("b")).otherwise(F.col("a")).alias("set")).distinct()
 
     fate = firsts.join(later.withColumn("later", F.lit(True)), "set", "left")
-    gone = sets.join(fate, "set").where(F.col("later") | (place != F.col("first"))).select("doc", "no").groupBy("doc").agg(F.array_sort(F.collect_set("no")).alias("gone"))
+    gone = saved(sets.join(fate, "set").where(F.col("later") | (place != F.col("first"))).select("doc", "no").groupBy("doc").agg(F.array_sort(F.collect_set("no")).alias("gone")), "gone")
     out = docs.withColumn("_doc", F.xxhash64(key, text)).join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left")
     return _without(out, text)
 
