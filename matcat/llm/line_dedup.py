@@ -51,10 +51,11 @@ def similar_sets(lines: DataFrame) -> DataFrame:
     """(a, b): word sets of ``lines`` (columns set, n, parity, prefix) that differ but may be similar."""
     entries = lines.where("n > 3").select("set", "n", "parity", F.posexplode("prefix").alias("at", "word"))
     left = entries.select("word", F.col("set").alias("a"), F.col("n").alias("na"), F.col("at").alias("ia"), F.col("parity").alias("pa"))
-    right = entries.select("word", F.col("set").alias("b"), F.col("n").alias("nb"), F.col("at").alias("ib"), F.col("parity").alias("pb"))
+    # The smaller set of a pair needs a shorter prefix: it has to share more of its words.
+    right = entries.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * (2 * THRESHOLD / (1 + THRESHOLD)) - 1e-9)).select("word", F.col("set").alias("b"), F.col("n").alias("nb"), F.col("at").alias("ib"), F.col("parity").alias("pb"))
     overlap = F.ceil((F.col("na") + F.col("nb")) * (THRESHOLD / (1 + THRESHOLD)) - 1e-9)
     return left.join(right, "word").where(
-        (F.col("a") < F.col("b")) & (F.least("na", "nb") >= F.greatest("na", "nb") * THRESHOLD - 1e-9)
+        ((F.col("na") > F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))) & (F.col("nb") >= F.col("na") * THRESHOLD - 1e-9)
         & (F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib")) >= overlap)
         & (F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= F.col("na") + F.col("nb") - overlap * 2)
     ).select("a", "b").distinct()
