@@ -38,6 +38,13 @@ CATALOG_COLUMNS = [
 # nnz, isReal, isBinary, isND, posdef, pattern and numerical symmetry, kind;
 # an optional 13th is the pattern entry count.
 _MIN_PARTS = 12
+# One anchored pattern checks every numeric part of a line; a 13th part, when
+# present, must be an integer too.  Parts past the 13th are ignored, as in the
+# plain comma split the catalog was written for.
+_VALID_LINE = (
+    rf"(?s)\A[^,]*,[^,]*(?:,{INT_BODY}){{7}}(?:,{FLOAT_BODY}){{2}},[^,]*"
+    rf"(?:,{INT_BODY}(?:,.*)?)?\z"
+)
 
 
 def _lines_array(content: Column) -> Column:
@@ -63,13 +70,6 @@ def catalog_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "line",
     ).where(~is_blank("line"))
     parts = F.split("line", ",", -1)
-    # One anchored pattern checks every numeric part of the line; a 13th
-    # part, when present, must be an integer too.  Parts past the 13th are
-    # ignored, as in the plain comma split the catalog was written for.
-    valid_line = (
-        rf"(?s)\A[^,]*,[^,]*(?:,{INT_BODY}){{7}}(?:,{FLOAT_BODY}){{2}},[^,]*"
-        rf"(?:,{INT_BODY}(?:,.*)?)?\z"
-    )
     enough = F.size(parts) >= _MIN_PARTS
     numbers = F.split(number_text("line"), ",", -1)
 
@@ -85,7 +85,7 @@ def catalog_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "matrix_id",
         "line",
         parts.alias("_parts"),
-        F.when(enough & F.col("line").rlike(valid_line), numbers).alias("_num"),
+        F.when(enough & F.col("line").rlike(_VALID_LINE), numbers).alias("_num"),
         enough.alias("_enough"),
     )
     real = num(5).rlike("[1-9]")
@@ -186,15 +186,12 @@ def catalog_header(files: DataFrame, lines: DataFrame | None = None) -> DataFram
 def usable_snapshots(files: DataFrame) -> DataFrame:
     """(snapshot_id, source, fetched_at) of files with at least one valid row.
 
-    The valid-row test is a partial aggregate, so each task sends at most
-    one row per snapshot to the shuffle.
+    The test stops at a file's first valid line; no other line is parsed.
     """
-    with_rows = (
-        catalog_lines(files).where("valid").groupBy("snapshot_id").agg(F.count("*").alias("n"))
-    )
-    return files.select("snapshot_id", "source", "fetched_at").join(
-        with_rows.select("snapshot_id"), "snapshot_id", "left_semi"
-    )
+    lines = _lines_array(F.col("content"))
+    data = F.slice(lines, 3, F.greatest(F.size(lines), F.lit(0)))
+    usable = F.exists(data, lambda line: line.rlike(_VALID_LINE))
+    return files.where(usable).select("snapshot_id", "source", "fetched_at")
 
 
 def newest_per_source(snapshots: DataFrame) -> DataFrame:
@@ -211,8 +208,7 @@ def current_catalog(files: DataFrame) -> DataFrame:
     """The current catalog: per source the newest snapshot with a valid row.
 
     The chosen snapshot ids are one row per source; they filter the file
-    table before its text is parsed a second time, so only the current
-    files are exploded into rows.
+    table before its text is parsed, so only current files become rows.
     """
     chosen = newest_per_source(usable_snapshots(files)).select("snapshot_id")
     current_files = files.join(chosen, "snapshot_id", "left_semi")

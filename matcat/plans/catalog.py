@@ -26,8 +26,14 @@ def catalog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current catalog: per source the newest snapshot that has a valid row."""
-    return cat.current_catalog(catalog_files(spark, tables_dir))
+    """Current catalog: per source the newest snapshot that has a valid row.
+
+    It is parsed once and written, so a job that uses it several times reads
+    typed columns instead of parsing text again.
+    """
+    path = work_path(spark, "current_catalog")
+    cat.current_catalog(catalog_files(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_catalog(files: DataFrame, out_dir: str) -> dict[str, str]:

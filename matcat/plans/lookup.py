@@ -71,7 +71,7 @@ def info_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolved = resolve_requests(matrix_requests(spark, tables_dir), current, BASE_URL, LANDING_DIR)
     wanted = resolved.where(F.col("status").isin("ok", "bad_format")).select("request_id", "group", "name")
     first = lk.first_rows(current, wanted)
-    with_pages = enrich(first, page_stats(spark, tables_dir))
+    with_pages = enrich(first, page_stats(spark, tables_dir, wanted))
     return wanted.join(with_pages, ["group", "name"], "inner")
 
 

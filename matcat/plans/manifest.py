@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,11 +35,8 @@ def manifest_for(
 
 def all_formats_manifest(spark: SparkSession, tables_dir: str, spec: FilterSpec = ALL) -> DataFrame:
     """The manifest of every format, as used by the landing jobs."""
-    parts = [manifest_for(spark, tables_dir, f, spec) for f in mf.FORMATS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    matches = matching(spark, tables_dir, spec)
+    return reduce(DataFrame.unionByName, [mf.bulk_manifest(matches, f, BASE_URL, LANDING_DIR) for f in mf.FORMATS])
 
 
 def bulk_manifest(spark: SparkSession, tables_dir: str, fmt: str = "mm") -> DataFrame:

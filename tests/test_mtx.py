@@ -18,6 +18,10 @@ MEMBERS = {
     "out_of_range.mtx": "%%MatrixMarket matrix coordinate real general\n2 2 2\n1 1 1\n3 1 1\n",
     "mismatch.mtx": "%%MatrixMarket matrix coordinate real general\n2 2 5\n1 1 1\n2 2 1\n",
     "bad_banner.mtx": "%%MatrixMarket matrix coordinate real\n2 2 1\n1 1 1\n",
+    "numbers.mtx": "%%MatrixMarket matrix coordinate real general\n3 3 4\n 1\t1 nan \n+2 1 -inf\n0_3 3 .5\n",
+    "fraction.mtx": "%%MatrixMarket matrix coordinate integer general\n2 2 1\n1 1 1.5\n",
+    "java_number.mtx": "%%MatrixMarket matrix coordinate real general\n2 2 1\n1 1 1.5d\n",
+    "wide.mtx": "%%MatrixMarket matrix coordinate real general\n99999999999999999999 2 1\n1 1 1.5\n",
     "array.mtx": "%%MatrixMarket matrix array real general\n2 2\n1\n2\n3\n4\n",
     "empty.mtx": "",
     "utf8.mtx": "%%MatrixMarket matrix coordinate real general\n% café ü\n1 2 1\n1 2 9.25\n",
@@ -46,6 +50,12 @@ def test_small_chunks_equal_whole_members(spark, expand):
     assert _norm(tiny) == _norm(whole)
 
 
+def test_headers_alone(spark):
+    heads = {r["member"]: (r["size_ok"], r["rows"], r["declared"], r["comment_lines"]) for r in en.mtx_headers(_members(spark)).collect()}
+    assert heads["good_real.mtx"] == (True, 3, 4, 1) and heads["array.mtx"] == (True, 2, None, 0)
+    assert heads["wide.mtx"] == (False, None, None, 0) and heads["empty.mtx"] == (False, None, None, 0)
+
+
 def test_statuses_and_entries(spark):
     rows = en.mtx_rows(_members(spark), expand=True, chunk_bytes=8)
     status = {r["member"]: (r["stored"], r["error"]) for r in en.statuses(rows).collect()}
@@ -59,6 +69,9 @@ def test_statuses_and_entries(spark):
     assert status["array.mtx"] == (None, None)
     assert status["empty.mtx"] == (None, "bad_header")
     assert status["utf8.mtx"] == (1, None)
+    assert status["numbers.mtx"] == (3, "count_mismatch")
+    assert status["fraction.mtx"] == status["java_number.mtx"] == (None, "bad_entry")
+    assert status["wide.mtx"] == (None, "bad_header")
     ent = en.entries(rows)
     by = {}
     for r in ent.collect():
@@ -69,4 +82,5 @@ def test_statuses_and_entries(spark):
     assert sorted(by["skew_complex.mtx"]) == sorted([(2, 1, 1.0, 2.0), (1, 2, -1.0, -2.0), (3, 2, 0.5, -1.0), (2, 3, -0.5, 1.0)])
     assert sorted(by["herm.mtx"]) == sorted([(1, 1, 3.0, 0.0), (2, 1, 1.0, 4.0), (1, 2, 1.0, -4.0)])
     assert sorted(by["pattern.mtx"]) == [(1, 2, None, None), (2, 3, None, None), (3, 4, None, None), (4, 5, None, None)]
+    assert [(i, j, repr(re)) for i, j, re, _ in sorted(by["numbers.mtx"], key=lambda e: e[0])] == [(1, 1, "nan"), (2, 1, "-inf"), (3, 3, "0.5")]
     assert sorted(by["crlf_int.mtx"]) == sorted([(1, 2, 7.0, None), (2, 1, -3.0, None)])
