@@ -39,6 +39,7 @@ from matcat.session import ship_with_tasks, work_path
 DEPTH = 5
 CONTEXTS = 1 << 16
 FREQUENT_WORDS = 1 << 19
+LIKELY_CODES = 1 << 22
 #: Never part of UTF-8 text: stands before the first byte and after the last.
 END = 0xFF
 END_WORD = 0
@@ -132,15 +133,14 @@ class ContextTree:
     def _nodes(code: np.ndarray, n: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         shift = np.uint64(8 * depth)
         byte, context = code >> shift, code & np.uint64((1 << (8 * depth)) - 1)
-        keys, ones = [], []
-        for bit in range(8):
+        levels = []
+        for bit in range(8):  # longer prefixes are larger numbers, so all keys come out in order
             prefix = (np.uint64(1) << np.uint64(bit)) | (byte >> np.uint64(8 - bit))
-            keys.append((prefix << shift) | context)
-            ones.append(np.where((byte >> np.uint64(7 - bit)) & np.uint64(1), n, 0))
-        nodes, at = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(at, np.tile(n, 8), len(nodes))
-        one = np.bincount(at, np.concatenate(ones), len(nodes))
-        return nodes, total - one, one
+            nodes, at = np.unique((prefix << shift) | context, return_inverse=True)
+            one = np.bincount(at, np.where((byte >> np.uint64(7 - bit)) & np.uint64(1), n, 0), len(nodes))
+            levels.append((nodes, np.bincount(at, n, len(nodes)) - one, one))
+        nodes, zeros, ones = (np.concatenate(column) for column in zip(*levels))
+        return nodes, zeros, ones
 
 
 def log10_chance(levels: list[tuple[np.ndarray, np.ndarray]], code: np.ndarray) -> np.ndarray:
@@ -236,6 +236,7 @@ def learn_tree(counts: DataFrame) -> ContextTree:
     for d in range(DEPTH + 1):
         own = kept[kept["d"] == d]
         rows.append((own["code"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(np.float64)))
+    del kept, own  # the tree needs the memory
     return ContextTree(rows)
 
 
@@ -255,10 +256,14 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     is_frequent = F.col("c") * FREQUENT_WORDS >= F.lit(tokens)
     frequent = words.where(is_frequent).toPandas()  # at most FREQUENT_WORDS rows
     known = frequent["word"].to_numpy(np.int64).view(np.uint64), np.log10(frequent["c"].to_numpy(np.float64) + 0.5)
-    deepest = counts.where(F.col("kind") == GRAM).orderBy(F.desc("n")).limit(CONTEXTS * 16).select("key").toPandas()
-    likely = deepest["key"].to_numpy(np.int64).view(np.uint64)
     levels = list(zip(tree.keys, tree.one))
-    shared = spark.sparkContext.broadcast((levels, known, (likely, log10_chance(levels, likely))))
+    # Chances of the most common codes are worked out once; tasks work out the others.
+    grams = counts.where(F.col("kind") == GRAM)
+    total = grams.agg(F.sum("n")).first()[0] or 0
+    common = grams.where(F.col("n") * LIKELY_CODES >= F.lit(total)).select("key").toPandas()  # at most LIKELY_CODES rows
+    likely = common["key"].to_numpy(np.int64).view(np.uint64)
+    chances = [log10_chance(levels, part) for part in np.array_split(likely, len(likely) // 100_000 + 1)]
+    shared = spark.sparkContext.broadcast((levels, known, (likely, np.concatenate(chances))))
     others = [f for f in docs.schema.fields if f.name != text]
     schema = T.StructType([
         T.StructField("o", T.StructType(others)), T.StructField("row", T.LongType()), T.StructField("n_bytes", T.LongType()),
