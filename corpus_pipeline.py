@@ -23,9 +23,12 @@ def _row_key() -> Column:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a text or without a letter."""
+    """Drop documents in no language: those without a text or without a letter.
+
+    Where no document has a label there is nothing to compare with, so a letter is enough.
+    """
     found = language_id.LanguageProfiles.fit(docs).predict(docs, language="_language", score="_score")
-    return found.where(F.col("_language") != language_id.UNKNOWN).select(*docs.columns)
+    return found.where((F.col("_language") != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,3 +17,9 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     # The second copy loses its only line, and stays as the one empty document.
     assert set(got) == {None, 1, 2, 3, 7}
     assert got[2]["text"] == "" and got[2]["n_tokens"] == 0 and got[1]["text"] == copied and got[1]["n_tokens"] > 0
+
+
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "слово", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
