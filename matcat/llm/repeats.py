@@ -11,9 +11,10 @@ equal windows always meet under equal anchors.
 * Only where an anchor has different segments (the ends of a repeated
   passage) are their texts fetched and compared window by window.
 
-A document is known by ``doc``: its id, then 16 bits of a hash of its text.
-Ids must fit 47 bits; rows without an id come first; rows with equal id and
-text are one document.
+A document is known by ``doc``, a 64-bit hash of its id and text, and has a
+``place`` among the others: its id; rows without one come first.  Rows with
+equal id and text are searched as one document; as all but one of them are
+later copies, :func:`cut` takes every window out of those.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matcat.llm.text_arrays import Block, Spans, blocks, mix, symbol_values, word_spans
@@ -78,8 +79,7 @@ def segments(values: np.ndarray, before: np.ndarray, m: Measure) -> tuple[np.nda
 
 
 def document_key(key: str, text: str) -> Column:
-    number = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 47)))
-    return F.shiftleft(number, 16).bitwiseOR(F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(0xFFFF))
+    return F.xxhash64(F.col(key), F.coalesce(text, F.lit("")))
 
 
 def _longs(*columns: np.ndarray) -> list[pa.Array]:
@@ -87,27 +87,28 @@ def _longs(*columns: np.ndarray) -> list[pa.Array]:
 
 
 def _all_segments(docs: DataFrame, m: Measure) -> DataFrame:
-    """(anchor, content, doc, at) for ``docs`` (doc, text); ``at`` is start and number of windows."""
+    """(anchor, content, place, doc, at) for ``docs`` (place, doc, text); ``at`` is start and number of windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.column(0).to_numpy()
-            for block in blocks(batch.column(1)):
+            places, names = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for block in blocks(batch.column(2)):
                 values, _, _, before = symbols(block, m.words)
                 doc, start, count, anchor, content = segments(values, before, m)
-                yield pa.RecordBatch.from_arrays(_longs(anchor, content, names[block.first + doc], start * START + count), ["anchor", "content", "doc", "at"])
+                doc += block.first
+                yield pa.RecordBatch.from_arrays(_longs(anchor, content, places[doc], names[doc], start * START + count), ["anchor", "content", "place", "doc", "at"])
 
-    return docs.mapInArrow(run, "anchor long, content long, doc long, at long")
+    return docs.mapInArrow(run, "anchor long, content long, place long, doc long, at long")
 
 
 def _pieces(docs: DataFrame, m: Measure) -> DataFrame:
-    """The text of each wanted segment; ``docs``: doc, text, wanted (array of anchor, at, copies)."""
+    """The text of each wanted segment; ``docs``: place, doc, text, wanted (array of anchor, at, copies)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, wanted = batch.column(0).to_numpy(), batch.column(2)
+            places, names, wanted = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
             offsets, fields = wanted.offsets.to_numpy(), [f.to_numpy() for f in wanted.values.flatten()]
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(2)):
                 _, opens, closes, before = symbols(block, m.words)
                 part = slice(offsets[block.first], offsets[block.last])
                 anchor, at, copies = (f[part] for f in fields)
@@ -116,16 +117,16 @@ def _pieces(docs: DataFrame, m: Measure) -> DataFrame:
                 a, b = opens[first], closes[first + at % START + m.window - 2]
                 data = block.data.tobytes()
                 text = pa.array([data[i:j] for i, j in zip(a.tolist(), b.tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([*_longs(anchor, names[block.first + doc], at, copies), text], ["anchor", "doc", "at", "copies", "piece"])
+                yield pa.RecordBatch.from_arrays([*_longs(anchor, places[block.first + doc], names[block.first + doc], at, copies), text], ["anchor", "place", "doc", "at", "copies", "piece"])
 
-    return docs.mapInArrow(run, "anchor long, doc long, at long, copies long, piece binary")
+    return docs.mapInArrow(run, "anchor long, place long, doc long, at long, copies long, piece binary")
 
 
 def _compare(pieces: DataFrame, m: Measure, keep_first: bool) -> DataFrame:
     """(doc, start, stop): repeated stretches among pieces that are sorted by anchor."""
 
     def repeated(table: pa.Table) -> pa.RecordBatch:
-        doc, at, copies = (table[c].to_numpy() for c in ("doc", "at", "copies"))
+        place, doc, at, copies = (table[c].to_numpy() for c in ("place", "doc", "at", "copies"))
         text = table["piece"].combine_chunks()
         text = text if isinstance(text, pa.Array) else text.chunk(0)
         offsets = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1].astype(np.int64)
@@ -136,7 +137,7 @@ def _compare(pieces: DataFrame, m: Measure, keep_first: bool) -> DataFrame:
         piece = np.repeat(np.arange(len(count)), count)
         step = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
         own, start = hashes[before[piece] + step], (at // START)[piece] + step
-        order = np.lexsort((start, doc[piece], own))
+        order = np.lexsort((start, doc[piece], place[piece], own))
         same = own[order][1:] == own[order][:-1]
         hit = np.zeros(len(own), bool)
         hit[order[1:][same]] = True
@@ -165,10 +166,10 @@ def _compare(pieces: DataFrame, m: Measure, keep_first: bool) -> DataFrame:
 
 
 def repeated_stretches(docs: DataFrame, m: Measure, keep_first: bool) -> DataFrame:
-    """(doc, gone): for each of ``docs`` (doc, text) the stretches [start, stop) of symbols in repeated windows.
+    """(doc, gone): for each of ``docs`` (place, doc, text) the stretches [start, stop) of symbols in repeated windows.
 
-    With ``keep_first`` the earliest occurrence of a window (by doc, then
-    start) does not count as repeated.
+    With ``keep_first`` the earliest occurrence of a window (by place,
+    doc and start) does not count as repeated.
     """
     spark = docs.sparkSession
     folder = work_path(spark, "repeats")
@@ -177,7 +178,7 @@ def repeated_stretches(docs: DataFrame, m: Measure, keep_first: bool) -> DataFra
     every.join(shared, "anchor").write.parquet(f"{folder}/segments")
     found = spark.read.parquet(f"{folder}/segments")
 
-    place = F.struct("doc", "at")
+    place = F.struct("place", "doc", "at")
     found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("first")).write.parquet(f"{folder}/contents")
     contents = spark.read.parquet(f"{folder}/contents")
     whole = found.join(contents.where("copies > 1"), ["anchor", "content"])
@@ -187,7 +188,8 @@ def repeated_stretches(docs: DataFrame, m: Measure, keep_first: bool) -> DataFra
 
     forks = contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     wanted = contents.join(forks, "anchor").groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct("anchor", "first.at", "copies")).alias("wanted"))
-    pieces = _pieces(docs.join(wanted, "doc").select("doc", "text", "wanted"), m)
+    once = docs.join(wanted, "doc").dropDuplicates(["doc"])  # a row that comes again is no later copy of its own pieces
+    pieces = _pieces(once.select("place", "doc", "text", "wanted"), m)
     stretches = whole.unionByName(_compare(pieces, m, keep_first))
     return stretches.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("gone"))
 
@@ -195,6 +197,7 @@ def repeated_stretches(docs: DataFrame, m: Measure, keep_first: bool) -> DataFra
 def cut(docs: DataFrame, gone: DataFrame, m: Measure, key: str) -> DataFrame:
     """(key, kept, n_symbols, n_removed, n_spans) for each row of ``docs`` (key, doc, text) without its stretches.
 
+    Of rows with equal ``doc`` all but one lose every window.
     ``kept`` is binary: the bytes left, or the words left joined by one blank.
     """
 
@@ -203,6 +206,7 @@ def cut(docs: DataFrame, gone: DataFrame, m: Measure, key: str) -> DataFrame:
             gone = batch.column(2)
             offsets = gone.offsets.to_numpy()
             starts, stops = (f.to_numpy() for f in gone.values.flatten())
+            copy = batch.column(3).to_numpy() > 1
             for block in blocks(batch.column(1)):
                 _, opens, closes, before = symbols(block, m.words)
                 n = block.last - block.first
@@ -211,8 +215,9 @@ def cut(docs: DataFrame, gone: DataFrame, m: Measure, key: str) -> DataFrame:
                 depth = np.zeros(before[-1] + 1, np.int64)
                 np.add.at(depth, base + starts[part], 1)
                 np.add.at(depth, base + stops[part], -1)
-                out = np.cumsum(depth)[:-1] > 0
-                doc = np.repeat(np.arange(n), np.diff(before))
+                size = np.diff(before)
+                doc = np.repeat(np.arange(n), size)
+                out = (np.cumsum(depth)[:-1] > 0) | (copy[block.first : block.last] & (size >= m.window))[doc]
                 new = out & ~np.r_[False, out[:-1] & (doc[1:] == doc[:-1])] if len(out) else out
                 kept = []
                 data = block.data.tobytes()
@@ -223,21 +228,22 @@ def cut(docs: DataFrame, gone: DataFrame, m: Measure, key: str) -> DataFrame:
                 else:
                     data = block.data[~out].tobytes()
                     kept = [data[a:b] for a, b in zip(left[:-1], left[1:])]
-                size = np.diff(before)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, n), pa.array(kept, pa.binary()), *_longs(size, size - np.diff(left), np.bincount(doc[new], minlength=n))],
                     [key, "kept", "n_symbols", "n_removed", "n_spans"],
                 )
 
     none = F.array().cast("array<struct<start: bigint, stop: bigint>>")
-    joined = docs.join(gone, "doc", "left").select(key, "text", F.coalesce("gone", none).alias("gone"))
+    copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
+    joined = docs.withColumn("copy", copy).join(gone, "doc", "left").select(key, "text", F.coalesce("gone", none).alias("gone"), "copy")
     return joined.mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, kept binary, n_symbols long, n_removed long, n_spans long")
 
 
 def remove_repeats(docs: DataFrame, m: Measure, keep_first: bool, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` without the symbols in repeated windows, see :func:`cut`."""
     own = docs.select(F.col(key), document_key(key, text).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
-    return cut(own, repeated_stretches(own.select("doc", "text"), m, keep_first), m, key)
+    place = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))) if keep_first else F.lit(0).cast("long")
+    return cut(own, repeated_stretches(own.select(place.alias("place"), "doc", "text"), m, keep_first), m, key)
 
 
 ship_with_tasks(__name__)

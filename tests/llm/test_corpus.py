@@ -77,6 +77,23 @@ def test_equal_rows_are_one_document(spark, rows):
     assert len(substring_dedup.remove_repeated_passages(twice).collect()) == 3
 
 
+def test_texts_without_ids_and_repeated_rows_are_cut_apart(spark):
+    rng = random.Random(4)
+    text = lambda n: " ".join(str(rng.randrange(10**12)) for _ in range(n))
+    passage = text(30)
+    missing = [(None, f"{text(rng.randint(1, 60))} {passage} {text(5)}") for _ in range(1500)]
+    again = [(7, f"{text(9)} {(shared := text(30))} {text(9)}")] * 3 + [(8, f"{text(9)} {shared} {text(9)}"), (9, "a short row")] + [(9, "a short row")]
+    table = spark.createDataFrame(missing + again, "doc_id long, text string").repartition(5)
+    got = collections.Counter((r["doc_id"], bytes(r["kept"]).decode()) for r in substring_dedup.remove_repeated_passages(table).collect())
+    whole = [t for _, t in missing if got[None, t]]
+    assert len(whole) == 1
+    want = collections.Counter((None, t if t == whole[0] else t.replace(f"{passage} ", "")) for _, t in missing)
+    want += collections.Counter([again[0], (7, ""), (7, ""), (8, again[3][1].replace(f"{shared} ", "")), again[4], again[4]])
+    assert got == want
+    got = collections.Counter((r["doc_id"], bytes(r["kept"]).decode()) for r in substring_dedup.remove_repeated_strings(table).collect())
+    assert got[7, ""] == 3 and got[9, "a short row"] == 2
+
+
 def test_lines_similar_to_an_earlier_one_go(docs, rows):
     got = {r["doc_id"]: r for r in line_dedup.deduplicate_lines(docs).collect()}
     seen = []
