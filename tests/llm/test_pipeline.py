@@ -23,3 +23,11 @@ def test_documents_without_any_label_stay(spark):
     rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "слово", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_one_row_of_each_group_stays(spark):
+    repeated, unnamed, single = "one two three four five", "six seven eight nine ten", "red green blue black white"
+    rows = [(7, repeated)] * 3 + [(9, repeated)] + [(None, unnamed)] * 3 + [(4, unnamed), (None, single)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = sorted((r["text"], r["doc_id"]) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect())
+    assert got == [(repeated, 7), (single, None), (unnamed, None)]
