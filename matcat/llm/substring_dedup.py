@@ -15,10 +15,10 @@ STRING = Measure(words=False, window=200, gram=64)
 def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Remove each word in a 20-word sequence that also starts earlier in the corpus.
 
-    The repeat graph has word windows as edges.  Its unbranched paths are
-    compacted into segments before anything is joined; where segments branch,
-    the source texts are compared at their coordinates.  Words are separated
-    by white space; a null text has none.  Columns: key, kept (binary: words
+    Neighbouring windows that share their anchor form a segment, and equal
+    segments are matched whole; where one anchor has different segments, the
+    source texts are compared at their coordinates.  Words are separated by
+    white space; a null text has none.  Columns: key, kept (binary: words
     joined by one blank), n_symbols (words), n_removed, n_spans.
     """
     return remove_repeats(docs, PASSAGE, True, text, key)
