@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matcat.llm import bpe, context_tree, decontamination, language_id, line_dedup, multiset_hash, neighbours, simhash, substring_dedup, warc
+from matcat.llm import bpe, collocations, context_tree, decontamination, embedding_graph, language_id, line_dedup, multiset_hash, neighbours, simhash, substring_dedup, warc
 from matcat.session import work_path
 from matcat.sources.tables import read_table
 
@@ -112,3 +112,13 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each benchmark item found in each document, with the place and similarity of its best window."""
     return decontamination.leaks(read_table(spark, tables_dir, DOCUMENTS, "doc_id", "text"), read_table(spark, tables_dir, "benchmark", "item_id", "text"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest two- and three-word phrases of each language."""
+    return collocations.collocations(read_table(spark, tables_dir, DOCUMENTS, "text", "lang"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near copies every embedding has under its label, and the group of copies it is in."""
+    return embedding_graph.near_vectors(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding", "label"))
