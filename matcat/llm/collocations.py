@@ -7,8 +7,8 @@ counted.  A window's count is also the count of each of its beginnings, so
 ROLLUP over the window's columns gives how often every shorter phrase, every
 word and any word at all occurs.
 
-Before ROLLUP the last word of windows too rare to be phrases is set to null:
-they still count for their beginnings, but no longer cost a row each.
+Phrases too rare to matter lose their last word before ROLLUP: they still
+count for their beginnings, but no longer cost a row each.
 
 Defined results: null and empty texts have no words; texts without a language
 are counted as ``und``; repeated rows count each time; an empty table gives an
@@ -79,15 +79,24 @@ def longest_windows(docs: DataFrame, text: str = "text", lang: str = "lang", lon
 
 
 def phrase_counts(windows: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """(lang, words, n): every phrase of the windows that occurs ``min_count`` times, and n of no words for the language."""
+    """(lang, words, n): every phrase of the windows that occurs ``min_count`` times, and n of no words for the language.
+
+    Windows are shuffled once, by all their words but the last, so that the
+    longest phrases and the ones a word shorter are both summed in place.
+    """
     names = [c for c in windows.columns if c not in ("lang", "n")]
-    top = windows.groupBy("lang", *names).agg(F.sum("n").alias("n"))
-    top = top.withColumn(names[-1], F.when(F.col("n") >= min_count, F.col(names[-1])))
-    sums = top.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
+    dealt = windows.repartition("lang", *names[:-1])
+    top = dealt.groupBy("lang", *names).agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) & F.col(names[-1]).isNotNull())
+
+    # Rare last words only count for what comes before them.
+    shorter = dealt.groupBy("lang", *names[:-1]).agg(F.sum("n").alias("n"))
+    shorter = shorter.withColumn(names[-2], F.when(F.col("n") >= min_count, F.col(names[-2]))).groupBy("lang", *names[:-1]).agg(F.sum("n").alias("n"))
+    sums = shorter.rollup("lang", *names[:-1]).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     # Each column summed over sets one more of the lowest bits; nulls in the others are padding.
-    size = len(names) - F.bit_count("level").cast("int")
-    words = F.filter(F.array(*names), lambda w: w.isNotNull())
-    return sums.where((size >= 0) & (F.size(words) == size) & ((F.col("n") >= min_count) | (size == 0))).select("lang", words.alias("words"), "n")
+    size = len(names) - 1 - F.bit_count("level").cast("int")
+    words = F.filter(F.array(*names[:-1]), lambda w: w.isNotNull())
+    kept = sums.where((size >= 0) & (F.size(words) == size) & ((F.col("n") >= min_count) | (size == 0)))
+    return top.select("lang", F.array(*names).alias("words"), "n").union(kept.select("lang", words.alias("words"), "n"))
 
 
 def collocations(

@@ -6,10 +6,11 @@
 2. Every shard becomes a graph: robust pruning keeps an edge to a node unless
    a kept neighbour is nearer to it by the factor ``ALPHA``.  The edges of all
    shards together are the graph; a node in several shards joins them.
-3. Every node searches the graph, from itself and from the medoids of its
-   shards: greedily with a beam, and through every node within the wanted
+3. Every node searches the graph, from itself and from the medoid of its home
+   shard: greedily with a beam, and through every node within the wanted
    similarity for as long as there are more of them.  Where such a node lies in
-   a further shard, the search goes on there in the next round.
+   a further shard, the search goes on there in the next round; a node that is
+   found in a shard other than its home searches there too.
 4. Similarities are computed in double precision, so no false link is made.
    Found links of a sample of nodes are compared with all true ones; if less
    than ``RECALL`` of them were found, more overlap is used.
@@ -38,13 +39,13 @@ from matcat.llm.components import smallest_reachable
 from matcat.session import ship_with_tasks, work_path
 
 SIMILARITY = 0.93
-SHARD = 2000
+SHARD = 1000
 #: Nodes a cluster is fitted on, at most, and the most parts it is split into at once.
 FIT_ROWS = 4000
 PARTS = 32
 ALPHA = 1.2
 DEGREE = 24
-BEAM = 32
+BEAM = 16
 RECALL = 0.9
 AUDIT_NODES = 500
 # Searches of one task in a shard, and those that share one matrix of similarities.
@@ -86,7 +87,7 @@ def split_shards(members: DataFrame, folder: str, overlap: int) -> DataFrame:
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("draw")
-        parts = int(min(PARTS, max(2, -(-2 * pdf["size"].iloc[0] // SHARD)), len(pdf)))
+        parts = int(min(PARTS, max(2, -(-3 * pdf["size"].iloc[0] // SHARD)), len(pdf)))
         return pd.DataFrame({"shard": pdf["shard"].iloc[:1], "centres": [fit_centres(unpack(pdf["vector"]), parts).tobytes()]})
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,8 +192,9 @@ def search_shard(similarity: float):
     """Cogrouped step: a shard's nodes and the searches that come to it.
 
     Returns per search its count of links to nodes at home here (``links``);
-    links to the smallest connected node (``other``); and for nodes found here that also lie in further
-    shards, those shards with the found node as ``entry``.
+    links to the smallest connected node (``other``); and the searches that follow from
+    what was found: in the further shards of found nodes, from these (``entry``), and
+    of nodes found here that are at home elsewhere.
     """
 
     def run(shard_rows: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFrame:
@@ -203,7 +205,8 @@ def search_shard(similarity: float):
         rows, nodes = unpack(shard_rows["vector"]), shard_rows["node"].to_numpy()
         home, copies = shard_rows["home"].to_numpy(), shard_rows["copies"].to_numpy()
         graph = pruned_graph(rows)
-        elsewhere = [[s for s in shards if s != here] for shards, here in zip(shard_rows["shards"], shard_rows["shard"])]
+        here = shard_rows["shard"].iloc[0]
+        elsewhere = [[s for s in shards if s != here] for shards in shard_rows["shards"]]
         split = np.array([len(s) > 0 for s in elsewhere])
         pairs_a, pairs_b = [], []
         for start in range(0, len(searches), AT_ONCE):
@@ -218,6 +221,7 @@ def search_shard(similarity: float):
             pairs_a.append(a), pairs_b.append(b)
             # One entry for each further shard is enough.
             onward = {(who[i], s): nodes[j] for i, j in zip(q[split[at]], at[split[at]]) for s in elsewhere[j]}
+            onward |= {(nodes[j], here): nodes[j] for j in np.unique(at[~home[at]])}
             if onward:
                 out.append(pd.DataFrame([(node, s, entry) for (node, s), entry in onward.items()], columns=["node", "shard", "entry"]))
         a, b = smallest_linked(np.concatenate(pairs_a), np.concatenate(pairs_b))
@@ -231,7 +235,7 @@ def search_all(members: DataFrame, folder: str, similarity: float) -> DataFrame:
     """Rounds of searches until none is sent to a further shard; rows as of ``search_shard``."""
     spark = members.sparkSession
     vectors = members.where("home").select("node", "vector")
-    visits = members.select("node", "shard", F.col("node").alias("entry"))
+    visits = members.where("home").select("node", "shard", F.col("node").alias("entry"))
     visited, found, turn = visits.select("node", "shard"), [], 0
     while True:
         tasks = visits.groupBy("shard").agg(F.ceil(F.count("*") / SEARCHES).alias("tasks"))
