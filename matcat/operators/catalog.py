@@ -219,6 +219,28 @@ def current_catalog(files: DataFrame) -> DataFrame:
     )
 
 
+def judged_catalog(files: DataFrame) -> DataFrame:
+    """Rows of the current catalog with fetched_at and ``reason``: their first fault, or null."""
+    chosen = newest_per_source(usable_snapshots(files)).select("snapshot_id", "fetched_at")
+    lines = catalog_lines(files.drop("fetched_at").join(chosen, "snapshot_id"), keep=("fetched_at",)).where("valid")
+    reason = F.coalesce(*[F.when(bad, F.lit(name)) for name, bad in faults().items()])
+    return lines.select("fetched_at", *CATALOG_COLUMNS, reason.alias("reason"))
+
+
+def clean_index(rows: DataFrame) -> DataFrame:
+    """One row per (group, name) of sound catalog rows, from the newest snapshot that lists it.
+
+    ``copies`` counts the rows of the pair, ``conflict`` tells whether any of
+    them states other values than the kept one: the least and the greatest row
+    differ then.  All of it is one aggregate that is combined before the shuffle.
+    """
+    stated = F.struct(*_CHANGE_COLUMNS)
+    kept = F.max_by(F.struct(*[c for c in CATALOG_COLUMNS if c not in ("group", "name")]), F.struct("fetched_at", "snapshot_id", -F.col("matrix_id")))
+    return rows.groupBy("group", "name").agg(
+        kept.alias("k"), F.count("*").alias("copies"), (~F.min(stated).eqNullSafe(F.max(stated))).alias("conflict")
+    ).select("group", "name", "k.snapshot_id", "k.matrix_id", "copies", "conflict", "k.rows", "k.cols", "k.nnz", "k.kind", "k.spd")
+
+
 def snapshot_latest(
     files: DataFrame, as_of: Column, ttl_seconds: int = 3600, force_refresh: bool = False
 ) -> DataFrame:
@@ -261,9 +283,9 @@ def duplicate_matrices(rows: DataFrame) -> DataFrame:
     )
 
 
-def catalog_validation(files: DataFrame) -> DataFrame:
-    """Data-quality counts per non-empty snapshot."""
-    lines = catalog_lines(files)
+def faults() -> dict[str, Column]:
+    """What can be wrong with a parsed catalog line: flags, symmetry and shape out of their ranges."""
+
     def flag_ok(c: str) -> Column:
         return F.col(c).isin(0, 1)
 
@@ -281,14 +303,20 @@ def catalog_validation(files: DataFrame) -> DataFrame:
         (F.col("rows") < 0) | (F.col("cols") < 0) | (F.col("nnz") < 0)
         | (F.col("nnz").cast("decimal(38,0)") > nnz_max)
     )
+    return {
+        "bad_flags": bad_flag,
+        "bad_symmetry": sym_bad("pattern_symmetry") | sym_bad("numerical_symmetry"),
+        "bad_shape": F.coalesce(bad_shape, F.lit(True)),
+    }
+
+
+def catalog_validation(files: DataFrame) -> DataFrame:
+    """Data-quality counts per non-empty snapshot."""
+    lines = catalog_lines(files)
     per_snapshot = lines.groupBy("snapshot_id").agg(
         F.count(F.when(F.col("valid"), 1)).alias("valid_rows"),
         F.count(F.when(~F.col("valid"), 1)).alias("rejected_rows"),
-        F.count(F.when(F.col("valid") & bad_flag, 1)).alias("bad_flags"),
-        F.count(F.when(F.col("valid") & (sym_bad("pattern_symmetry") | sym_bad("numerical_symmetry")), 1)).alias(
-            "bad_symmetry"
-        ),
-        F.count(F.when(F.col("valid") & F.coalesce(bad_shape, F.lit(True)), 1)).alias("bad_shape"),
+        *[F.count(F.when(F.col("valid") & bad, 1)).alias(name) for name, bad in faults().items()],
     )
     header = catalog_header(files, lines).select("snapshot_id", "count_matches")
     zero = F.lit(0).cast("bigint")

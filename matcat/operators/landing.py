@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from matcat.functions.pynum import PY_WS
 from matcat.functions.times import age_micros
-from matcat.sources.archives import ARCHIVE_ROWS_SCHEMA, archive_batches
+from matcat.sources.archives import ARCHIVE_ROWS_SCHEMA, archive_batches, file_pieces
+from matcat.sources.file_tree import SCHEMA
 
 DATA_SUFFIXES = (".mat", ".tar.gz")
 SUCCESS = ("existing", "verified", "landed")
@@ -61,10 +62,29 @@ def skip_existing(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     return out.select("group", "name", "format", "output_path", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def archive_rows(landed: DataFrame) -> DataFrame:
+def archive_rows(landed: DataFrame, with_content: bool = True) -> DataFrame:
     """Member, unsafe-name and status rows of every landed ``.tar.gz``."""
     archives = landed.where(_ends("path", ".tar.gz")).select("path", "content")
-    return archives.mapInPandas(archive_batches, ARCHIVE_ROWS_SCHEMA)
+    return archives.mapInPandas(archive_batches(with_content), ARCHIVE_ROWS_SCHEMA)
+
+
+def checked_files(landed: DataFrame) -> DataFrame:
+    """(output_path, length, result) of every landed data file; digests are taken where the bytes are."""
+    listing = landed.where(is_data_file()).select("path", "length")
+    return listing.join(checksum_verify(landed).select("path", "result"), "path").withColumnRenamed("path", "output_path")
+
+
+def archives_to_unpack(
+    manifest: DataFrame, landed: DataFrame, checks: DataFrame, extract: bool = True, max_bytes: int | None = None
+) -> DataFrame:
+    """Landed archives that the manifest asks for, within ``max_bytes`` and with no failing digest.
+
+    Only their bytes reach the unpack step.  ``checks`` is ``checked_files(landed)``.
+    """
+    small = F.lit(True) if max_bytes is None else F.col("length") <= max_bytes
+    fit = checks.where(small & (F.col("result") != "checksum_mismatch"))
+    wanted = manifest.where((F.col("format") != "mat") & F.lit(extract)).select("output_path").distinct()
+    return landed.join(fit.join(wanted, "output_path").select(F.col("output_path").alias("path")), "path", "left_semi")
 
 
 def path_parts(c: str = "archive") -> list[Column]:
@@ -124,20 +144,19 @@ def landing_status(
     rows: DataFrame,
     extract: bool = True,
     max_bytes: int | None = None,
+    checks: DataFrame | None = None,
 ) -> DataFrame:
     """One final status per manifest row; the first rule that applies wins.
 
     missing -> too_large -> checksum_mismatch -> (mat or no extract:
     verified / existing) -> corrupt_archive / unsafe_member / no_files ->
-    landed.  ``rows`` is ``archive_rows(landed)``.
+    landed.  ``rows`` are the ``archive_rows`` of all landed archives or of
+    ``archives_to_unpack``; ``checks`` is ``checked_files(landed)`` if at hand.
     """
-    listing = landed.where(is_data_file()).select(F.col("path").alias("output_path"), "length")
-    verify = checksum_verify(landed).select(F.col("path").alias("output_path"), "result")
     status = archive_status(rows).select(F.col("archive").alias("output_path"), F.col("status").alias("archive_status"), "error")
     main = archive_main_file(archive_members(rows)).select(F.col("archive").alias("output_path"), "main_member")
     out = (
-        manifest.join(listing, "output_path", "left")
-        .join(verify, "output_path", "left")
+        manifest.join(checked_files(landed) if checks is None else checks, "output_path", "left")
         .join(status, "output_path", "left")
         .join(main, "output_path", "left")
     )
@@ -165,6 +184,33 @@ def landing_status(
     )
 
 
+def tree_files(landed: DataFrame, rows: DataFrame, keep_archives: bool = False) -> DataFrame:
+    """Files after unpacking: path, size, md5, the archive each comes from (null: landed as it is) and its pos there.
+
+    ``rows`` are the ``archive_rows`` of the archives that may be unpacked.  Where
+    several files lead to one path, the landed one stays, or that of the first
+    archive; of a name stored twice in one archive, the later member.
+    """
+    unpacked = archive_status(rows).where(F.col("status") == "ok").select(F.col("archive").alias("path"))
+    stay = landed.select("path", F.length("content").cast("bigint").alias("size"), F.md5("content").alias("md5"))
+    if not keep_archives:
+        stay = stay.join(unpacked, "path", "left_anti")
+    members = rows.where(F.col("kind") == "member").select(
+        F.concat(F.regexp_replace("archive", "[^/]*$", ""), "member").alias("path"), "size", "md5", "archive", "pos"
+    )
+    every = stay.unionByName(members, allowMissingColumns=True)
+    first = F.min(F.struct(F.coalesce("archive", F.lit("")).alias("of"), (-F.coalesce("pos", F.lit(0))).alias("later"), "size", "md5", "archive", "pos"))
+    return every.groupBy("path").agg(first.alias("f")).select("path", "f.size", "f.md5", "f.archive", "f.pos")
+
+
+def tree_pieces(landed: DataFrame, files: DataFrame) -> DataFrame:
+    """(path, content, last) of every file in ``files``; bytes go from their table to the sink without a shuffle of their own."""
+    plain = landed.join(files.where("archive is null").select("path"), "path", "left_semi").select("path", "content", F.lit(True).alias("last"))
+    targets = files.where("archive is not null").groupBy("archive").agg(F.collect_list(F.struct("pos", "path")).alias("targets"))
+    archives = landed.select(F.col("path").alias("archive"), "content").join(targets, "archive").select("content", "targets")
+    return plain.union(archives.mapInPandas(file_pieces, SCHEMA))
+
+
 def landing_summary(status: DataFrame) -> DataFrame:
     return status.groupBy("status").agg(F.count("*").alias("files")).withColumn(
         "success", F.col("status").isin(*SUCCESS)

@@ -125,7 +125,9 @@ def _json_field(v: Column, key: str, kind: str) -> Column:
     t = F.schema_of_variant(item)
     if kind == "int":
         ok = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
-        return F.when(ok, F.try_variant_get(v, f"$.{key}", "bigint"))
+        # A variant holds 5.0 as a whole number; the text tells it from 5.
+        whole = F.get_json_object("fields", f"$.{key}").rlike(r"^-?[0-9]+$")
+        return F.when(ok & whole, F.try_variant_get(v, f"$.{key}", "bigint"))
     if kind == "float":
         ok = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
         return F.when(ok, F.try_variant_get(v, f"$.{key}", "double"))
@@ -137,7 +139,7 @@ def _json_field(v: Column, key: str, kind: str) -> Column:
 def usable_cache(cache: DataFrame) -> DataFrame:
     """Cache rows whose fields are a JSON object and whose key holds a slash."""
     v = F.try_parse_json("fields")
-    parsed = cache.select("cache_key", "cached_at", v.alias("v")).where(
+    parsed = cache.select("cache_key", "cached_at", "fields", v.alias("v")).where(
         F.schema_of_variant("v").startswith("OBJECT") & (F.instr("cache_key", "/") > 0)
     )
     return parsed.select(

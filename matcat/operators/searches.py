@@ -114,9 +114,13 @@ COMPILED_COLUMNS = [
 
 
 def compile_searches(searches: DataFrame) -> DataFrame:
-    """One normalized filter per search_id, or an error with null options."""
-    int_rows = range_rows(searches, INT_RANGE_OPTIONS, integer=True)
-    float_rows = range_rows(searches, FLOAT_RANGE_OPTIONS, integer=False)
+    """One normalized filter per search_id, or an error with null options.
+
+    An empty range text leaves its option unset, as a null does.
+    """
+    given = searches.withColumns({o: F.nullif(F.col(o), F.lit("")) for o in INT_RANGE_OPTIONS + FLOAT_RANGE_OPTIONS})
+    int_rows = range_rows(given, INT_RANGE_OPTIONS, integer=True)
+    float_rows = range_rows(given, FLOAT_RANGE_OPTIONS, integer=False)
 
     def folded(rows: DataFrame, options: tuple[str, ...]) -> list[Column]:
         out = []

@@ -12,6 +12,7 @@ from matcat.functions.times import as_of_literal
 from matcat.operators import landing as ld
 from matcat.plans.manifest import all_formats_manifest
 from matcat.session import work_path
+from matcat.sources.file_tree import write_tree
 from matcat.sources.tables import LANDED_FILES, read_table
 
 
@@ -64,31 +65,37 @@ def run_landing(
 ) -> dict[str, str]:
     """The landing job: status table plus members of landed archives.
 
-    Archive rows are written once and read back, so the Python unpack step
-    runs a single time and the status and member tables share its result.
-    Landed archives are replaced by their members; with ``keep_archives`` they
-    are stored too, as (path, content).
+    Only archives that the manifest asks for, within ``max_bytes`` and with no
+    failing digest, are unpacked: once for their statuses, then, if they
+    landed, for their members.  Landed archives are replaced by their members;
+    with ``keep_archives`` they are stored too, as (path, content).
     """
     out = work_path(spark, "landing")
+    tables = {name: os.path.join(out, name) for name in ("checks", "rows", "status", "members")}
     landed = landed_files(spark, tables_dir)
-    ld.archive_rows(landed).write.mode("overwrite").parquet(os.path.join(out, "rows"))
-    rows = spark.read.parquet(os.path.join(out, "rows"))
     manifest = all_formats_manifest(spark, tables_dir)
-    status = ld.landing_status(manifest, landed, rows, extract=extract, max_bytes=max_bytes)
-    status.write.mode("overwrite").parquet(os.path.join(out, "status"))
-    landed_ok = spark.read.parquet(os.path.join(out, "status")).where(F.col("status") == "landed").select(
-        F.col("output_path").alias("archive")
-    )
-    members = ld.archive_members(rows).join(landed_ok, "archive", "left_semi")
-    members.write.mode("overwrite").parquet(os.path.join(out, "members"))
-    tables = {"status": os.path.join(out, "status"), "members": os.path.join(out, "members")}
+    write_statuses(manifest, landed, tables, extract, max_bytes)
+    landed_ok = spark.read.parquet(tables["status"]).where(F.col("status") == "landed").select(F.col("output_path").alias("path")).distinct()
+    kept = landed.select("path", "content").join(landed_ok, "path", "left_semi")
+    ld.archive_members(ld.archive_rows(kept)).write.parquet(tables["members"])
     if keep_archives:
         tables["archives"] = os.path.join(out, "archives")
-        kept = landed.select("path", "content").join(landed_ok.withColumnRenamed("archive", "path").distinct(), "path", "left_semi")
         kept.write.parquet(tables["archives"])
     return tables
 
 
+def write_statuses(
+    manifest: DataFrame, landed: DataFrame, tables: dict[str, str], extract: bool = True, max_bytes: int | None = None
+) -> None:
+    """Write the checks of landed files, the rows of unpacked archives and the status of every manifest row."""
+    spark = landed.sparkSession
+    ld.checked_files(landed).write.parquet(tables["checks"])
+    checks = spark.read.parquet(tables["checks"])
+    ld.archive_rows(ld.archives_to_unpack(manifest, landed, checks, extract, max_bytes), with_content=False).write.parquet(tables["rows"])
+    status = ld.landing_status(manifest, landed, spark.read.parquet(tables["rows"]), extract, max_bytes, checks)
+    status.write.parquet(tables["status"])
+
+
 def landing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_landing(spark, tables_dir)["status"])
 
@@ -97,6 +104,27 @@ def landing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.landing_summary(landing_status(spark, tables_dir))
 
 
+def landed_tree(spark: SparkSession, tables_dir: str, keep_archives: bool = False) -> DataFrame:
+    """Write the folder a user finds after landing, and list its files: path, size, md5, archive.
+
+    Usable archives are replaced by their members (or joined by them, with
+    ``keep_archives``); everything else stays as it landed.  The files lie
+    under the folder ``files`` next to the written list.
+    """
+    tables = write_landed_tree(landed_files(spark, tables_dir), work_path(spark, "tree"), keep_archives)
+    return spark.read.parquet(tables["list"]).drop("pos")
+
+
+def write_landed_tree(landed: DataFrame, out: str, keep_archives: bool = False) -> dict[str, str]:
+    spark = landed.sparkSession
+    tables = {name: os.path.join(out, name) for name in ("rows", "list", "files")}
+    sound = ld.checksum_verify(landed).where(F.col("result") != "checksum_mismatch").select("path")
+    ld.archive_rows(landed.join(sound, "path", "left_semi"), with_content=False).write.parquet(tables["rows"])
+    ld.tree_files(landed, spark.read.parquet(tables["rows"]), keep_archives).write.parquet(tables["list"])
+    write_tree(ld.tree_pieces(landed, spark.read.parquet(tables["list"])), tables["files"])
+    return tables
+
+
 def latest_modification(spark: SparkSession, tables_dir: str) -> _dt.datetime:
     return landing_listing(spark, tables_dir).agg(F.max("modificationTime")).first()[0]
 

@@ -54,6 +54,13 @@ def search_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return srch.search_record(compiled_searches(spark, tables_dir))
 
 
+def matched_pairs(compiled: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every match of every valid search, before limits; the number of searches decides how many passes it takes."""
+    n = compiled.where(F.col("error").isNull()).count()
+    matched = srch.match_searches(compiled, rows, max(1, -(-n // srch.MAX_SEARCHES_PER_PASS)))
+    return matched.select("search_id", "snapshot_id", "matrix_id", "group", "name")
+
+
 def match_all_searches(compiled: DataFrame, rows: DataFrame) -> DataFrame:
     """Match a compiled searches table against rows, in size-checked passes.
 

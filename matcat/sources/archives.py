@@ -6,15 +6,20 @@ the whole content is a valid gzip-compressed tar and collects member names
 (no member data is kept); only a valid archive with no unsafe name is
 streamed again, emitting its regular files in bounded batches.  So a
 truncated or unsafe archive never leaves partial members behind, and memory
-holds at most one member plus one output batch.
+holds at most one member plus one output batch.  Where only sizes, digests and
+statuses are needed, the second pass is left out.  Members too large for one
+table cell have a row without content; ``file_pieces`` gives them in parts.
 """
 
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import tarfile
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import pandas as pd
 
@@ -22,9 +27,12 @@ from matcat.session import ship_with_tasks
 
 ARCHIVE_ROWS_SCHEMA = (
     "archive string, kind string, pos int, member string, is_file boolean, size bigint, "
-    "content binary, status string, reason string, error string"
+    "content binary, status string, reason string, error string, md5 string"
 )
 MAX_NAME = 255
+# Spark cells end at 2 GB.
+CELL_BYTES = (1 << 31) - (1 << 20)
+PIECE_BYTES = 16 << 20
 # Flush an output batch once it holds this many content bytes.
 BATCH_BYTES = 64 << 20
 
@@ -40,68 +48,107 @@ def unsafe_reason(name: str) -> str | None:
     return None
 
 
-def _scan(content: bytes) -> list[tarfile.TarInfo]:
-    """All members of a gzip tar; raises if it is not one.
+def _scan(content: bytes) -> list[tuple[tarfile.TarInfo, str | None]]:
+    """All members of a gzip tar, files with their MD5 digest; raises if it is not one.
 
     Reads to the end of the gzip stream, whose last bytes hold its checksum and length.
     """
     members = []
     with gzip.GzipFile(fileobj=io.BytesIO(content)) as raw, tarfile.open(fileobj=raw, mode="r|") as tar:
         for info in tar:
-            members.append(info)
+            digest = None
             if info.isfile():
-                f = tar.extractfile(info)
-                while f.read(1 << 20):
-                    pass
+                f, md5 = tar.extractfile(info), hashlib.md5()
+                while piece := f.read(1 << 20):
+                    md5.update(piece)
+                digest = md5.hexdigest()
+            members.append((info, digest))
         while raw.read(1 << 20):
             pass
     return members
 
 
-def _row(archive, kind, pos=None, member=None, is_file=None, size=None, content=None, status=None, reason=None, error=None):
-    return (archive, kind, pos, member, is_file, size, content, status, reason, error)
+def _row(archive, kind, pos=None, member=None, is_file=None, size=None, content=None, status=None, reason=None, error=None, md5=None):
+    return (archive, kind, pos, member, is_file, size, content, status, reason, error, md5)
 
 
-_COLUMNS = ["archive", "kind", "pos", "member", "is_file", "size", "content", "status", "reason", "error"]
+_COLUMNS = ["archive", "kind", "pos", "member", "is_file", "size", "content", "status", "reason", "error", "md5"]
 
 
-def archive_rows(archive: str, content: bytes | None) -> Iterator[tuple]:
+def archive_rows(archive: str, content: bytes | None, with_content: bool = True) -> Iterator[tuple]:
     """Rows of one archive: unsafe names, members (if it is usable) and its status."""
     try:
         members = _scan(content or b"")
     except Exception as exc:
         yield _row(archive, "status", status="corrupt_archive", error=f"{type(exc).__name__}: {exc}")
         return
-    unsafe = [(m.name, unsafe_reason(m.name)) for m in members if unsafe_reason(m.name)]
+    unsafe = [(m.name, unsafe_reason(m.name)) for m, _ in members if unsafe_reason(m.name)]
     for name, reason in unsafe:
         yield _row(archive, "unsafe", member=name, reason=reason)
     if unsafe:
         yield _row(archive, "status", status="unsafe_member", error=f"unsafe member {unsafe[0][0]}")
         return
-    if not any(m.isfile() for m in members):
+    if not any(m.isfile() for m, _ in members):
         yield _row(archive, "status", status="no_files", error="archive holds no regular file")
         return
-    with tarfile.open(fileobj=io.BytesIO(content), mode="r|gz") as tar:
-        for pos, info in enumerate(tar):
-            if info.isfile():
-                data = tar.extractfile(info).read()
-                yield _row(archive, "member", pos=pos, member=info.name, is_file=True, size=len(data), content=data)
+    facts = [dict(pos=pos, member=m.name, is_file=True, size=m.size, md5=md5) for pos, (m, md5) in enumerate(members) if md5]
+    if with_content:
+        with tarfile.open(fileobj=io.BytesIO(content), mode="r|gz") as tar:
+            of_file = iter(facts)
+            for info in tar:
+                if info.isfile():
+                    data = tar.extractfile(info).read() if info.size <= CELL_BYTES else None
+                    yield _row(archive, "member", content=data, **next(of_file))
+    else:
+        yield from (_row(archive, "member", **f) for f in facts)
     yield _row(archive, "status", status="ok")
 
 
-def archive_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: (path, content) -> archive rows, in bounded batches."""
+def archive_batches(with_content: bool = True):
+    """mapInPandas body factory: (path, content) -> archive rows, in bounded batches."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out, held = [], 0
+            for path, content in zip(pdf["path"], pdf["content"]):
+                for row in archive_rows(path, content, with_content):
+                    out.append(row)
+                    held += len(row[6]) if row[6] is not None else 0
+                    if held >= BATCH_BYTES:
+                        yield pd.DataFrame(out, columns=_COLUMNS)
+                        out, held = [], 0
+            if out:
+                yield pd.DataFrame(out, columns=_COLUMNS)
+
+    return run
+
+
+def pieces(f: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[bytes, bool]]:
+    """The rest of a file in parts, each with whether it is the last; an empty rest is one empty part."""
+    piece = f.read(piece_bytes)
+    while ahead := f.read(piece_bytes):
+        yield piece, False
+        piece = ahead
+    yield piece, True
+
+
+@contextmanager
+def open_member(content: bytes, pos: int) -> Iterator[BinaryIO]:
+    """The regular file at position ``pos`` of a usable archive."""
+    with tarfile.open(fileobj=io.BytesIO(content), mode="r|gz") as tar:
+        yield next(tar.extractfile(info) for at, info in enumerate(tar) if at == pos)
+
+
+def file_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInPandas body: archives with ``targets`` (structs of pos and path) -> pieces of the files to write."""
     for pdf in batches:
-        out, held = [], 0
-        for path, content in zip(pdf["path"], pdf["content"]):
-            for row in archive_rows(path, content):
-                out.append(row)
-                held += len(row[6]) if row[6] is not None else 0
-                if held >= BATCH_BYTES:
-                    yield pd.DataFrame(out, columns=_COLUMNS)
-                    out, held = [], 0
-        if out:
-            yield pd.DataFrame(out, columns=_COLUMNS)
+        for content, targets in zip(pdf["content"], pdf["targets"]):
+            paths = {t["pos"]: t["path"] for t in targets}
+            with tarfile.open(fileobj=io.BytesIO(content), mode="r|gz") as tar:
+                for pos, info in enumerate(tar):
+                    if pos in paths:
+                        for piece, last in pieces(tar.extractfile(info)):
+                            yield pd.DataFrame({"path": [paths[pos]], "content": [piece], "last": [last]})
 
 
 ship_with_tasks(__name__)

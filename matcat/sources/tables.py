@@ -10,6 +10,7 @@ PAGE_CACHE = "page_cache"
 SEARCH_REQUESTS = "search_requests"
 MATRIX_REQUESTS = "matrix_requests"
 LANDED_FILES = "landed_files"
+LARGE_FILES = "large_files"
 
 
 def table_path(base: str, name: str) -> str:

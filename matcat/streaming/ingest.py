@@ -123,7 +123,7 @@ def start_landing(landed: DataFrame, out_dir: str, checkpoint: str, trigger_once
         ld.checksum_read(files).write.mode("overwrite").parquet(_batch_dir(out_dir, "expected", batch_id))
         # Unpack once: rows without member bytes serve statuses and the main-file choice.
         rows_dir = _batch_dir(out_dir, "archive_rows", batch_id)
-        ld.archive_rows(files).withColumn("content", F.lit(None).cast("binary")).write.mode("overwrite").parquet(rows_dir)
+        ld.archive_rows(files, with_content=False).write.mode("overwrite").parquet(rows_dir)
         rows = batch.sparkSession.read.parquet(rows_dir)
         ld.archive_main_file(ld.archive_members(rows)).write.mode("overwrite").parquet(
             _batch_dir(out_dir, "main", batch_id)
