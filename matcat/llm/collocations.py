@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,61 +43,70 @@ BLOCK_BYTES = 8 << 20
 
 
 def _count_block(data: np.ndarray, offsets: np.ndarray, langs: pa.Array, longest: int) -> list[pa.Array]:
-    """Distinct padded windows of whole documents: language, words, count; equal beginnings lie together."""
+    """Distinct padded windows of whole documents: all words but the last with the language, the last, the count."""
     ends_piece = np.isin(data, np.frombuffer(BREAKS, np.uint8))
     words = cut_words(lower_ascii(data), offsets, ~(ends_piece | np.isin(data, np.frombuffer(SPACES, np.uint8))))
     n, size = len(words.codes), len(words.distinct) + 1
     piece = np.cumsum(ends_piece, dtype=np.int64)[words.starts] + words.docs
-    columns = [langs.dictionary_encode()]
-    own = columns[0].indices.to_numpy()[words.docs]
-    key, parts = own.astype(np.int64), [own]
+    langs = langs.dictionary_encode()
+    own = langs.indices.to_numpy()[words.docs]
+    key, parts = own.astype(np.int64), []
     for ahead in range(longest):
         code = np.zeros(n, np.int64)  # 0: the piece has ended
         code[: n - ahead] = np.where(piece[ahead:] == piece[: n - ahead], words.codes[ahead:] + 1, 0)
         parts.append(code)
-        # Numbered anew for each column, so that keys stay below the square of the number of words.
-        key = np.unique(key * size + code, return_inverse=True)[1]
-    order = np.argsort(key, kind="stable")
-    first = order[np.flatnonzero(np.diff(key[order], prepend=-1))]
-    out = [columns[0].dictionary.take(pa.array(parts[0][first]))]
-    out += [words.distinct.take(pa.array(code[first] - 1, mask=code[first] == 0)) for code in parts[1:]]
-    return [*out, pa.array(np.bincount(key))]
+        if n and int(key.max()) * size >= 1 << 62:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * size + code
+    order = np.argsort(key)
+    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+    first = order[starts]
+    distinct = pa.concat_arrays([pa.array([""], pa.string()), words.distinct])
+    columns = [distinct.take(pa.array(code[first])) for code in parts]
+    head = pc.binary_join_element_wise(*columns[:-1], langs.dictionary.take(pa.array(own[first])), "\t")
+    return [head, columns[-1], pa.array(np.diff(np.append(starts, n)))]
 
 
 def longest_windows(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST) -> DataFrame:
-    """(lang, w1, w2, ..., n): padded windows of ``longest`` words, added up within blocks of documents."""
-    names = ["lang", *(f"w{i + 1}" for i in range(longest)), "n"]
+    """(head, last, n): padded windows of ``longest`` words, added up within blocks of documents.
+
+    ``head`` holds all words but the last, and the language, between tabs; padding is empty.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0), BLOCK_BYTES):
                 langs = batch.column(1).slice(block.first, block.last - block.first)
                 if len(block.data):
-                    yield pa.RecordBatch.from_arrays(_count_block(block.data, block.offsets, langs, longest), names)
+                    yield pa.RecordBatch.from_arrays(_count_block(block.data, block.offsets, langs, longest), ["head", "last", "n"])
 
-    schema = ", ".join(f"{c} string" for c in names[:-1]) + ", n long"
-    return docs.select(F.col(text).cast("string"), F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN))).mapInArrow(run, schema)
+    columns = docs.select(F.col(text).cast("string"), F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)))
+    return columns.mapInArrow(run, "head string, last string, n long")
 
 
-def phrase_counts(windows: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+def phrase_counts(windows: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST) -> DataFrame:
     """(lang, words, n): every phrase of the windows that occurs ``min_count`` times, and n of no words for the language.
 
     Windows are shuffled once, by all their words but the last, so that the
-    longest phrases and the ones a word shorter are both summed in place.
+    longest phrases and those a word shorter are both summed in place.
     """
-    names = [c for c in windows.columns if c not in ("lang", "n")]
-    dealt = windows.repartition("lang", *names[:-1])
-    top = dealt.groupBy("lang", *names).agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) & F.col(names[-1]).isNotNull())
-
-    # Rare last words only count for what comes before them.
-    shorter = dealt.groupBy("lang", *names[:-1]).agg(F.sum("n").alias("n"))
-    shorter = shorter.withColumn(names[-2], F.when(F.col("n") >= min_count, F.col(names[-2]))).groupBy("lang", *names[:-1]).agg(F.sum("n").alias("n"))
-    sums = shorter.rollup("lang", *names[:-1]).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
+    top = windows.repartition("head").groupBy("head", "last").agg(F.sum("n").alias("n"))
+    top = top.withColumn("of_head", F.sum("n").over(Window.partitionBy("head")))
+    names = [f"w{i + 1}" for i in range(longest)]
+    parts = F.split("head", "\t", longest)
+    word = lambda i: F.nullif(F.get("parts", F.lit(i)), F.lit(""))
+    # Words that make a phrase too rare to matter go; the window still counts for what comes before them.
+    often = F.col("of_head") >= min_count
+    columns = top.withColumn("parts", parts).select(
+        F.get("parts", F.lit(longest - 1)).alias("lang"), *[word(i).alias(names[i]) for i in range(longest - 2)],
+        F.when(often, word(longest - 2)).alias(names[-2]), F.when(F.col("n") >= min_count, F.nullif("last", F.lit(""))).alias(names[-1]), "n",
+    )
+    merged = columns.groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    sums = merged.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     # Each column summed over sets one more of the lowest bits; nulls in the others are padding.
-    size = len(names) - 1 - F.bit_count("level").cast("int")
-    words = F.filter(F.array(*names[:-1]), lambda w: w.isNotNull())
-    kept = sums.where((size >= 0) & (F.size(words) == size) & ((F.col("n") >= min_count) | (size == 0)))
-    return top.select("lang", F.array(*names).alias("words"), "n").union(kept.select("lang", words.alias("words"), "n"))
+    size = len(names) - F.bit_count("level").cast("int")
+    words = F.filter(F.array(*names), lambda w: w.isNotNull())
+    return sums.where((size >= 0) & (F.size(words) == size) & ((F.col("n") >= min_count) | (size == 0))).select("lang", words.alias("words"), "n")
 
 
 def collocations(
@@ -111,7 +121,7 @@ def collocations(
     """
     spark = docs.sparkSession
     path = work_path(spark, "phrases")
-    phrase_counts(longest_windows(docs, text, lang, longest), min_count).write.parquet(path)
+    phrase_counts(longest_windows(docs, text, lang, longest), min_count, longest).write.parquet(path)
     counts = spark.read.parquet(path)
     joined = lambda words: F.array_join(words, " ")
     known = counts.where(F.size("words") > 0).select("lang", joined("words").alias("part"), "n")

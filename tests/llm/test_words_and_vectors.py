@@ -74,8 +74,8 @@ def test_collocations_equal_counts_of_every_phrase(spark, texts):
 
 def test_scores_of_large_counts_are_exact(spark):
     big = 3_000_000_000_000
-    rows = [("xx", "a", "b", None, big), ("xx", "a", "c", None, 1), ("xx", "b", None, None, 2)]
-    counted = collocations.phrase_counts(spark.createDataFrame(rows, "lang string, w1 string, w2 string, w3 string, n long"), 1)
+    rows = [("a\tb\txx", "", big), ("a\tc\txx", "", 1), ("b\t\txx", "", 2)]
+    counted = collocations.phrase_counts(spark.createDataFrame(rows, "head string, last string, n long"), 1)
     assert {tuple(r["words"]): r["n"] for r in counted.collect()} == {(): big + 3, ("a",): big + 1, ("b",): 2, ("a", "b"): big, ("a", "c"): 1}
 
 
