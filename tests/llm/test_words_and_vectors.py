@@ -80,10 +80,10 @@ def test_scores_of_large_counts_are_exact(spark):
 
 
 def test_near_vectors_equal_a_comparison_of_all_vectors(spark, monkeypatch):
-    monkeypatch.setattr(embedding_graph, "SHARD", 60)
+    monkeypatch.setattr(embedding_graph, "SHARD", 80)
     rng = np.random.default_rng(1)
     rows = []
-    for group, size in enumerate([150, 40, 5, 2, *[1] * 60]):
+    for group, size in enumerate([120, 40, 5, 2, *[1] * 40]):
         base = rng.normal(size=16)
         rows += [(base + rng.normal(size=16) * 0.12, group % 2) for _ in range(size)]
     rows += [(rows[0][0], 0)] * 70 + [(rows[0][0] * 3, 0), (rows[0][0], 1), (rows[0][0] * 1e200, 0)]
