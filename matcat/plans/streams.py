@@ -64,13 +64,15 @@ def page_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     return with_instants(stats, "fetched_at")
 
 
-def landing_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def landing_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, extract: bool = True, max_bytes: int | None = None
+) -> DataFrame:
     """Stream landed files into per-file facts; statuses of every planned request."""
     out = out_dir or work_path(spark, "landing_stream")
     landed = table_stream(spark, tables_dir, LANDED_FILES, "path", "length", "modificationTime", "content")
     for _ in range(2):
         _run(ingest.start_landing(landed, out, os.path.join(out, "_checkpoint")))
-    status = ingest.landing_status_table(spark, all_formats_manifest(spark, tables_dir), out)
+    status = ingest.landing_status_table(spark, all_formats_manifest(spark, tables_dir), out, extract, max_bytes)
     path = os.path.join(out, "status")
     status.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -134,7 +134,9 @@ def start_landing(landed: DataFrame, out_dir: str, checkpoint: str, trigger_once
     return writer.start()
 
 
-def landing_status_table(spark: SparkSession, manifest: DataFrame, out_dir: str, extract: bool = True) -> DataFrame:
+def landing_status_table(
+    spark: SparkSession, manifest: DataFrame, out_dir: str, extract: bool = True, max_bytes: int | None = None
+) -> DataFrame:
     """Statuses of every manifest request from the facts recorded so far."""
 
     def log(table: str, schema: str) -> DataFrame:
@@ -157,8 +159,10 @@ def landing_status_table(spark: SparkSession, manifest: DataFrame, out_dir: str,
     mains = main.select(F.col("archive").alias("output_path"), "main_member")
     out = manifest.join(verify, "output_path", "left").join(arch, "output_path", "left").join(mains, "output_path", "left")
     plain = (F.col("format") == "mat") | F.lit(not extract)
+    too_large = F.lit(False) if max_bytes is None else F.col("length") > max_bytes
     final = (
         F.when(F.col("length").isNull(), "missing")
+        .when(too_large, "too_large")
         .when(F.col("result") == "checksum_mismatch", "checksum_mismatch")
         .when(plain, F.when(F.col("result") == "verified", "verified").otherwise("existing"))
         .when(F.col("archive_status") == "ok", "landed")

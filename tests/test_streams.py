@@ -30,6 +30,9 @@ def test_page_stream_equals_batch(spark, odd):
     assert streamed.groupBy("group", "name").count().where(F.col("count") > 1).count() == 0
 
 
-def test_landing_stream_equals_batch(spark, odd):
+@pytest.mark.parametrize("options", [{}, {"max_bytes": 5000, "extract": False}])
+def test_landing_stream_equals_batch(spark, odd, options):
     cols = ["group", "name", "format", "status", "main_member"]
-    assert _bag(streams.landing_stream(spark, odd), cols) == _bag(landing.landing_status(spark, odd), cols)
+    batch = spark.read.parquet(landing.run_landing(spark, odd, **options)["status"])
+    assert _bag(streams.landing_stream(spark, odd, **options), cols) == _bag(batch, cols)
+    assert not options or batch.where("status = 'too_large'").count() > 0
