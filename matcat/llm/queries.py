@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matcat.llm import bpe, collocations, context_tree, decontamination, embedding_graph, language_id, line_dedup, multiset_hash, neighbours, simhash, substring_dedup, warc
+from matcat.llm import bpe, collocations, context_tree, decontamination, embedding_graph, language_id, line_dedup, simhash, substring_dedup, warc
 from matcat.session import work_path
 from matcat.sources.tables import read_table
 
@@ -51,35 +51,6 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Homomorphic fingerprints of every document and of an edited version of it.
-
-    The edit replaces the last third by the start of the document with the
-    next smaller id (after the smallest: the largest).  Rows without an id
-    have no next document: their edit only cuts, and near_next is null.
-    """
-    docs = read_table(spark, tables_dir, DOCUMENTS, "doc_id", "text").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    following = neighbours.next_keys(docs, "doc_id")
-    third = F.floor(F.length("text") / 3).cast("int")
-    asked = docs.select("doc_id", third.alias("third")).join(following, "doc_id").select("third", F.col("doc_id").alias("asks"), F.col("following").alias("doc_id"))
-    starts = asked.join(docs, "doc_id").groupBy(F.col("asks").alias("doc_id")).agg(
-        F.min(F.expr("left(text, third)")).alias("start"), F.first("doc_id").alias("following")
-    )
-    edited = F.concat(F.expr("left(text, length(text) - int(floor(length(text) / 3)))"), F.coalesce("start", F.lit("")))
-    folder = work_path(spark, "fingerprints")
-    docs.join(starts, "doc_id", "left").withColumn("edited", edited).select(
-        "doc_id", "following", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        multiset_hash.vector("text").alias("own"), multiset_hash.vector("edited").alias("new"),
-    ).write.parquet(folder)
-    vectors = spark.read.parquet(folder)
-    after = vectors.where("doc_id is not null").groupBy(F.col("doc_id").alias("following")).agg(F.min("own").alias("after"))
-    return vectors.join(after, "following", "left").select(
-        "doc_id", "n_chars", "edited_sha256", multiset_hash.digest("own").alias("fingerprint"),
-        multiset_hash.digest("new").alias("edited_fingerprint"), multiset_hash.likeness("own", "new").alias("near_edited"),
-        F.when(F.col("after").isNotNull(), multiset_hash.likeness("own", "after")).alias("near_next"),
-    )
-
-
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to WARC archives, read them back, and return the merged capture index.
 

@@ -192,6 +192,36 @@ def test_multiset_hash_adds_up_in_any_order(spark):
     assert same and total and rest and empty == 1 and apart == 0
 
 
+def test_versions_are_compared(spark):
+    """A brute-force count of lanes, on made-up texts; halves of one paragraph that change places are another text."""
+    import numpy as np
+    import xxhash
+    half, rest = "a" * 64, "b" * 64
+    texts = [(1, half + rest, rest + half, 2), (2, f"one\ntwo {half}{rest}", None, 1), (3, None, "", 9), (None, "x", "x", None), (4, "one\n\ntwo", "two\none", 2)]
+
+    def lanes(text):
+        pieces = [p for line in (text or "").split("\n") for p in (line[i : i + 64] for i in range(0, len(line), 64))]
+        # The hash of a column list is each value's hash seeded with the hash so far; an int counts as four bytes.
+        hashes = [[xxhash.xxh64_intdigest(s.to_bytes(4, "little"), xxhash.xxh64_intdigest(p, 42)) for p in pieces] for s in range(2)]
+        return np.array([sum(h >> b & 1 for h in hs) - len(pieces) / 2 for hs in hashes for b in range(64)])
+
+    def cosine(a, b):
+        x, y = lanes(a), lanes(b)
+        size = np.linalg.norm(x) * np.linalg.norm(y)
+        return 1.0 if (x == y).all() else max(0.0, x @ y / size) if size else 0.0
+
+    by_id = {i: t for i, t, *_ in texts if i}
+    got = {r["doc_id"]: r for r in multiset_hash.compare_versions(spark.createDataFrame(texts, "doc_id long, text string, edited string, following long")).collect()}
+    assert len(got) == len(texts)
+    for i, text, edited, other in texts:
+        r = got[i]
+        assert (r["n_chars"], r["edited_sha256"]) == (len(text or ""), hashlib.sha256((edited or "").encode()).hexdigest())
+        same = sorted(filter(None, (text or "").split("\n"))) == sorted(filter(None, (edited or "").split("\n")))
+        assert (r["fingerprint"] == r["edited_fingerprint"]) == same
+        assert abs(r["near_edited"] - cosine(text, edited)) < 1e-9
+        assert r["near_next"] is None if other not in by_id else abs(r["near_next"] - cosine(text, by_id[other])) < 1e-9
+
+
 def test_next_keys_go_round(docs, rows):
     ids = sorted((r[0] for r in rows), reverse=True)
     assert {r["doc_id"]: r["following"] for r in neighbours.next_keys(docs, "doc_id").collect()} == dict(zip(ids, ids[1:] + ids[:1]))
