@@ -14,12 +14,14 @@ output's name is replaced.
 from __future__ import annotations
 
 import base64
-import heapq
 import re
+from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -100,10 +102,15 @@ class Encoder(dict):
         self.words = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
         rank = {t: i for i, t in enumerate(tokens)}
         self.single = [rank[bytes([b])] for b in range(256)]
-        self.pairs = {
-            (rank[t[:i]] << 32) | rank[t[i:]]: r
-            for t, r in rank.items() for i in range(1, len(t)) if t[:i] in rank and t[i:] in rank
-        }
+        # joined[a][b]: the token that tokens a and b make together.
+        none: dict[int, int] = {}
+        self.joined = [none] * len(tokens)
+        for t, r in rank.items():
+            for i in range(1, len(t)):
+                if (a := rank.get(t[:i])) is not None and (b := rank.get(t[i:])) is not None:
+                    if self.joined[a] is none:
+                        self.joined[a] = {}
+                    self.joined[a][b] = r
 
     def ids(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
@@ -123,30 +130,39 @@ class Encoder(dict):
                 if raw not in self.merged:
                     self.merged[raw] = self.merge(raw)
                 ids.extend(self.merged[raw])
-        self[word] = out = np.array(ids, np.int32).tobytes()
+        self[word] = out = array("i", ids).tobytes()
         return out
 
     def merge(self, raw: bytes) -> list[int]:
         """Join adjacent parts, lowest rank and then leftmost first, over a linked list of bytes."""
-        n, pairs = len(raw), self.pairs
+        n, joined = len(raw), self.joined
         part = [self.single[b] for b in raw]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(r << 32) | i for i in range(n - 1) if (r := pairs.get((part[i] << 32) | part[i + 1])) is not None]
-        heapq.heapify(heap)
+        # due[i]: what part i and the one after it make; heap entries that say otherwise are outdated.
+        due = [joined[a].get(b, -1) for a, b in zip(part, part[1:])]
+        due.append(-1)
+        heap = [(r << 32) | i for i, r in enumerate(due) if r >= 0]
+        heapify(heap)
         while heap:
-            top = heapq.heappop(heap)
+            top = heappop(heap)
             r, i = top >> 32, top & 0xFFFFFFFF
-            j = after[i]
-            if part[i] < 0 or j >= n or pairs.get((part[i] << 32) | part[j]) != r:
+            if due[i] != r:
                 continue
-            part[i], part[j] = r, -1
+            j = after[i]
+            part[i], part[j], due[j] = r, -1, -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (new := pairs.get((r << 32) | part[k])) is not None:
-                    heapq.heappush(heap, (new << 32) | i)
-            if (h := before[i]) >= 0 and (new := pairs.get((part[h] << 32) | r)) is not None:
-                heapq.heappush(heap, (new << 32) | h)
+                due[i] = new = joined[r].get(part[k], -1)
+                if new >= 0:
+                    heappush(heap, (new << 32) | i)
+            else:
+                due[i] = -1
+            h = before[i]
+            if h >= 0:
+                due[h] = new = joined[part[h]].get(r, -1)
+                if new >= 0:
+                    heappush(heap, (new << 32) | h)
         return [p for p in part if p >= 0]
 
 
@@ -185,19 +201,19 @@ class Tokenizer:
 
         @F.arrow_udf(T.BinaryType())
         def decoded(column: pa.Array) -> pa.Array:
-            token = shared.value[0].__getitem__
-            return pa.array([b"".join(map(token, ids)) for ids in _id_lists(column)], pa.binary())
+            tokens, _, _, kept = shared.value
+            if "tokens" not in kept:
+                kept["tokens"] = pa.array(tokens, pa.binary())
+            # All tokens in a row are all texts in a row; only the borders between texts are wanted.
+            found = kept["tokens"].take(column.flatten())
+            _, borders, data = found.buffers()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(), dtype=np.int64)
+            borders = np.frombuffer(borders, np.int32)[np.concatenate([[0], ends])] if len(found) else np.zeros(len(column) + 1, np.int32)
+            return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(borders), data or pa.py_buffer(b"")])
 
         return decoded(F.col(ids))
 
 
-def _id_lists(column: pa.Array) -> Iterator[list[int]]:
-    """The id lists of a column one at a time (null: no ids)."""
-    offsets, values = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
-    for i, ok in enumerate(column.is_valid().to_pylist()):
-        yield values[offsets[i] : offsets[i + 1]].tolist() if ok else []
-
-
 def _slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Small parts of a batch, so that only their texts are held as Python objects."""
     for i in range(0, batch.num_rows, rows):
