@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matcat.llm import bpe, decontamination, language_id, line_dedup, simhash
-from matcat.session import work_path
+from matcat.session import stored, work_path
 from matcat.sources.tables import read_table
 
 
@@ -72,6 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
