@@ -9,11 +9,13 @@ the first few (prefix filter), early enough (positional filter) and have
 similar sizes (length filter).  Each set also has 64 parity bits, every word
 turning one over: as many bits as differ, so many words at least are in only
 one of two sets, which rules out most chance matches inside the join.  What
-passes is verified on the words.
+passes is verified on the words: first each set with the earlier one whose
+parity is closest, then those still undecided with all their earlier ones.
 
 Defined results: null texts stay null; a line without words never goes; rows
 without an id come first; repeated rows count as one document, so they don't
-remove each other's lines.
+remove each other's lines.  Other columns are kept whatever their names, but
+n_lines and n_removed_lines are replaced.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matcat.session import work_path
+from matcat.session import stored, work_path
 
 THRESHOLD = 0.8
 SPACE = r"[\x20\x09-\x0D]+"
@@ -32,7 +34,7 @@ BUCKETS = 1 << 16
 
 
 def _word_hashes(line: Column) -> Column:
-    words = F.filter(F.split(line, SPACE), lambda w: w != "")
+    words = F.array_remove(F.split(line, SPACE), "")
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
@@ -48,17 +50,30 @@ def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
 
 
 def similar_sets(lines: DataFrame) -> DataFrame:
-    """(a, b): word sets of ``lines`` (columns set, n, parity, prefix) that differ but may be similar."""
+    """Word sets of ``lines`` (columns set, n, parity, prefix) that differ but may be similar: (a, b, apart).
+
+    ``apart`` is the number of parity bits that differ.
+    """
     entries = lines.where("n > 3").select("set", "n", "parity", F.posexplode("prefix").alias("at", "word"))
-    left = entries.select("word", F.col("set").alias("a"), F.col("n").alias("na"), F.col("at").alias("ia"), F.col("parity").alias("pa"))
     # The smaller set of a pair needs a shorter prefix: it has to share more of its words.
-    right = entries.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * (2 * THRESHOLD / (1 + THRESHOLD)) - 1e-9)).select("word", F.col("set").alias("b"), F.col("n").alias("nb"), F.col("at").alias("ib"), F.col("parity").alias("pb"))
-    overlap = F.ceil((F.col("na") + F.col("nb")) * (THRESHOLD / (1 + THRESHOLD)) - 1e-9)
-    return left.join(right, "word").where(
-        ((F.col("na") > F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))) & (F.col("nb") >= F.col("na") * THRESHOLD - 1e-9)
-        & (F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib")) >= overlap)
-        & (F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= F.col("na") + F.col("nb") - overlap * 2)
-    ).select("a", "b").distinct()
+    shorter = entries.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * (2 * THRESHOLD / (1 + THRESHOLD)) - 1e-9))
+    x, y = entries.alias("x"), shorter.alias("y")
+    na, nb = F.col("x.n"), F.col("y.n")
+    overlap = F.ceil((na + nb) * (THRESHOLD / (1 + THRESHOLD)) - 1e-9)
+    apart = F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity")))
+    return x.join(y, F.col("x.word") == F.col("y.word")).where(
+        ((na > nb) | ((na == nb) & (F.col("x.set") < F.col("y.set")))) & (nb >= na * THRESHOLD - 1e-9)
+        & (F.least(na - F.col("x.at"), nb - F.col("y.at")) >= overlap) & (apart <= na + nb - overlap * 2)
+    ).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"), apart.alias("apart")).distinct()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(later): the sets of ``pairs`` (later, earlier) that are similar to their partner."""
+    both = pairs.join(texts.select(F.col("set").alias("later"), F.col("line").alias("x")), "later").join(
+        texts.select(F.col("set").alias("earlier"), F.col("line").alias("y")), "earlier"
+    ).select("later", _word_hashes(F.col("x")).alias("x"), _word_hashes(F.col("y")).alias("y"))
+    sized = both.select("later", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
+    return sized.where(F.col("shared") >= (F.col("sizes") - F.col("shared")) * THRESHOLD - 1e-9).select("later").distinct()
 
 
 def deduplicate_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -67,8 +82,7 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", key: str = "doc_id")
     folder = work_path(spark, "lines")
 
     def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return stored(df, f"{folder}/{name}")
 
     lines = _lines(docs, text, key)
     every = docs.select(F.explode(F.split(text, SPACE)).alias("word"))
@@ -87,35 +101,38 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", key: str = "doc_id")
         F.expr(f"slice(words, 1, int(size(words) - ceil(size(words) * {THRESHOLD}) + 1))").alias("prefix"),
     ), "sets").where("n > 0")
     place = F.struct("id", "doc", "no")
-    pairs = saved(similar_sets(sets.select("set", "n", "parity", "prefix").dropDuplicates(["set"])), "pairs")
+    different = saved(sets.select("set", "n", "parity", "prefix").dropDuplicates(["set"]), "different")
+    pairs = saved(similar_sets(different), "pairs")
 
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     firsts = sets.groupBy("set").agg(F.min(place).alias("first"))
     # Written tables have a known size, so Spark moves the texts only where these are large too.
     known = saved(wanted.join(firsts, "set").select("set", "first", "first.doc", "first.no"), "wanted")
-    texts = known.join(lines.select("doc", "no", "line"), ["doc", "no"]).groupBy("set", "first").agg(F.first("line").alias("line"))
-    texts = saved(texts.select("set", "first", _word_hashes(F.col("line")).alias("w")), "words")
-    both = pairs.join(texts.select(F.col("set").alias("a"), F.col("first").alias("fa"), F.col("w").alias("wa")), "a").join(
-        texts.select(F.col("set").alias("b"), F.col("first").alias("fb"), F.col("w").alias("wb")), "b"
-    )
-    shared = F.size(F.array_intersect("wa", "wb"))
-    similar = shared >= (F.size("wa") + F.size("wb") - shared) * THRESHOLD - 1e-9
-    later = both.where(similar).select(F.when(F.col("fa") < F.col("fb"), F.col("b")).otherwise(F.col("a")).alias("set")).distinct()
-
-    fate = firsts.join(later.withColumn("later", F.lit(True)), "set", "left")
+    texts = known.join(lines.select("doc", "no", "line"), ["doc", "no"]).groupBy("set").agg(F.first("line").alias("line"))
+    texts = saved(texts, "texts")
+    order = known.select("set", "first")
+    ordered_pairs = pairs.join(order.select(F.col("set").alias("a"), F.col("first").alias("fa")), "a").join(order.select(F.col("set").alias("b"), F.col("first").alias("fb")), "b")
+    b_later = F.col("fa") < F.col("fb")
+    asked = saved(ordered_pairs.select(F.when(b_later, F.col("b")).otherwise(F.col("a")).alias("later"), F.when(b_later, F.col("a")).otherwise(F.col("b")).alias("earlier"), "apart"), "asked")
+    closest = saved(_verified(asked.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier")), texts), "closest")
+    others = saved(_verified(asked.join(closest, "later", "left_anti"), texts), "others")
+    later = closest.union(others).select(F.col("later").alias("set"), F.lit(True).alias("later"))
+
+    fate = firsts.join(later, "set", "left")
     gone = saved(sets.join(fate, "set").where(F.col("later") | (place != F.col("first"))).select("doc", "no").groupBy("doc").agg(F.array_sort(F.collect_set("no")).alias("gone")), "gone")
-    out = docs.withColumn("_doc", F.xxhash64(key, text)).join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    return _without(out, text)
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(key, text).alias("doc")).join(gone, "doc", "left")
+    return _without(whole, docs.columns, text)
 
 
-def _without(docs: DataFrame, text: str) -> DataFrame:
-    """Cut the lines numbered in ``gone`` (ascending) out of ``text``."""
-    lines = F.split(text, "\n")
+def _without(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
+    """The ``columns`` of ``row``, with the lines numbered in ``gone`` (ascending) cut out of ``text``."""
+    old = F.col("row").getField(text)
+    lines = F.split(old, "\n")
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     # The stretches between removed lines, so that the work is one pass however many go.
     edges = F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines)))
     stretches = F.transform(F.sequence(F.lit(1), F.size(gone) + 1), lambda i: F.slice(lines, F.get(edges, i - 1) + 2, F.get(edges, i) - F.get(edges, i - 1) - 1))
-    new = F.when(F.size(gone) == 0, F.col(text)).otherwise(F.array_join(F.flatten(stretches), "\n"))
-    return docs.withColumns({
-        text: new, "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"), "n_removed_lines": F.size(gone).cast("long"),
-    }).drop("_doc", "gone")
+    new = F.when(F.size(gone) == 0, old).otherwise(F.array_join(F.flatten(stretches), "\n"))
+    counts = {"n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"), "n_removed_lines": F.size(gone).cast("long")}
+    kept = [(new if c == text else F.col("row").getField(c)).alias(c) for c in columns if c not in counts]
+    return docs.select(*kept, *[c.alias(name) for name, c in counts.items()])
