@@ -8,8 +8,8 @@ ordered from rare to frequent, and two sets that similar share a word among
 the first few (prefix filter), early enough (positional filter) and have
 similar sizes (length filter).  Each set also has 64 parity bits, every word
 turning one over: as many bits as differ, so many words at least are in only
-one of two sets, which rules out most chance matches inside the join.  What
-passes is verified on the words: first each set with the earlier one whose
+one of two sets, which rules out most chance matches inside the join.  The
+pairs left are held against 256 such bits, and what passes is verified on the words: first each set with the earlier one whose
 parity is closest, then those still undecided with all their earlier ones.
 
 Defined results: null texts stay null; a line without words never goes; rows
@@ -50,10 +50,7 @@ def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
 
 
 def similar_sets(lines: DataFrame) -> DataFrame:
-    """Word sets of ``lines`` (columns set, n, parity, prefix) that differ but may be similar: (a, b, apart).
-
-    ``apart`` is the number of parity bits that differ.
-    """
+    """Word sets of ``lines`` (columns set, n, parity, prefix) that differ but may be similar: (a, b)."""
     entries = lines.where("n > 3").select("set", "n", "parity", F.posexplode("prefix").alias("at", "word"))
     # The smaller set of a pair needs a shorter prefix: it has to share more of its words.
     shorter = entries.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * (2 * THRESHOLD / (1 + THRESHOLD)) - 1e-9))
@@ -64,7 +61,15 @@ def similar_sets(lines: DataFrame) -> DataFrame:
     return x.join(y, F.col("x.word") == F.col("y.word")).where(
         ((na > nb) | ((na == nb) & (F.col("x.set") < F.col("y.set")))) & (nb >= na * THRESHOLD - 1e-9)
         & (F.least(na - F.col("x.at"), nb - F.col("y.at")) >= overlap) & (apart <= na + nb - overlap * 2)
-    ).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"), apart.alias("apart")).distinct()
+    ).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+
+
+def _wide_parity(words: Column) -> Column:
+    """256 parity bits of a set, as four longs: too many for two words to share one often."""
+    return F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.aggregate(
+        F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(3) == i), F.lit(0).cast("long"),
+        lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))),
+    ))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -109,11 +114,17 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", key: str = "doc_id")
     # Written tables have a known size, so Spark moves the texts only where these are large too.
     known = saved(wanted.join(firsts, "set").select("set", "first", "first.doc", "first.no"), "wanted")
     texts = known.join(lines.select("doc", "no", "line"), ["doc", "no"]).groupBy("set").agg(F.first("line").alias("line"))
-    texts = saved(texts, "texts")
-    order = known.select("set", "first")
-    ordered_pairs = pairs.join(order.select(F.col("set").alias("a"), F.col("first").alias("fa")), "a").join(order.select(F.col("set").alias("b"), F.col("first").alias("fb")), "b")
-    b_later = F.col("fa") < F.col("fb")
-    asked = saved(ordered_pairs.select(F.when(b_later, F.col("b")).otherwise(F.col("a")).alias("later"), F.when(b_later, F.col("a")).otherwise(F.col("b")).alias("earlier"), "apart"), "asked")
+    hashes = _word_hashes(F.col("line"))
+    texts = saved(texts.select("set", "line", F.size(hashes).alias("n"), _wide_parity(hashes).alias("bits")), "texts")
+    marks = saved(known.select("set", "first").join(texts.select("set", "n", "bits"), "set"), "marks")
+    a, b = marks.alias("x"), marks.alias("y")
+    near = pairs.join(a, F.col("a") == F.col("x.set")).join(b, F.col("b") == F.col("y.set"))
+    apart = sum(F.bit_count(F.get("x.bits", i).bitwiseXOR(F.get("y.bits", i))) for i in range(4))
+    sizes = F.col("x.n") + F.col("y.n")
+    b_later = F.col("x.first") < F.col("y.first")
+    asked = saved(near.where(apart <= sizes - F.ceil(sizes * (THRESHOLD / (1 + THRESHOLD)) - 1e-9) * 2).select(
+        F.when(b_later, F.col("b")).otherwise(F.col("a")).alias("later"), F.when(b_later, F.col("a")).otherwise(F.col("b")).alias("earlier"), apart.alias("apart"),
+    ), "asked")
     closest = saved(_verified(asked.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier")), texts), "closest")
     others = saved(_verified(asked.join(closest, "later", "left_anti"), texts), "others")
     later = closest.union(others).select(F.col("later").alias("set"), F.lit(True).alias("later"))
