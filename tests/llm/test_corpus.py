@@ -2,7 +2,9 @@
 
 import base64
 import collections
+import functools
 import hashlib
+import math
 import os
 import random
 import re
@@ -162,14 +164,60 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in none.collect()} == {"und"}
 
 
-def test_byte_model_is_a_distribution_and_learns(spark, docs, rows):
-    got = context_tree.score_texts(docs, docs.select("text")).collect()
-    assert len(got) == len(rows) and all(r["score"] < 0 for r in got)
-    assert sum(r["score"] for r in got) > sum(r["base_score"] for r in got)
-    code, n = context_tree.np.array([97, 98, 255], "u8"), context_tree.np.array([5.0, 3.0, 2.0])
-    tree = context_tree.ContextTree([(code, n)] + [(code << context_tree.np.uint64(8 * d), n) for d in range(1, context_tree.DEPTH + 1)])
-    every = context_tree.np.arange(256, dtype="u8") << context_tree.np.uint64(8 * context_tree.DEPTH)
-    assert abs((10 ** context_tree.log10_chance(list(zip(tree.keys, tree.one)), every)).sum() - 1) < 1e-9
+def test_scores_equal_context_tree_weighting_in_plain_python(spark, docs, rows):
+    depth, counts = context_tree.DEPTH, collections.Counter()
+    lower = lambda text: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words(text)]
+
+    def bits(text):
+        """(bits of the byte so far, bytes before it from the newest) and the next bit, for each bit of a text."""
+        data = b"\xff" * depth + " ".join(lower(text)).encode() + b"\xff"
+        for i in range(depth, len(data)):
+            for k in range(8):
+                yield (1 << k | data[i] >> 8 - k, data[i - depth : i][::-1]), data[i] >> 7 - k & 1
+
+    training = [text for doc_id, text, *_ in rows if doc_id % 3]
+    below = collections.defaultdict(set)
+    for text in training:
+        for (prefix, context), bit in bits(text):
+            for d in range(depth + 1):
+                counts[prefix, context[:d], bit] += 1
+                below[prefix, context[:d]].add(context[: d + 1])
+
+    @functools.cache
+    def mixed(prefix, context):
+        zeros, ones = counts[prefix, context, 0], counts[prefix, context, 1]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) == depth:
+            return own, 1
+        deeper = sum(mixed(prefix, c)[0] for c in below[prefix, context])
+        both = max(own, deeper) + math.log1p(math.exp(-abs(own - deeper))) - math.log(2)
+        return both, math.exp(own - math.log(2) - both)
+
+    @functools.cache
+    def chance(prefix, context):
+        out, seen, left = 0.5, 0, 1
+        for d in range(depth + 1):
+            zeros, ones = counts[prefix, context[:d], 0], counts[prefix, context[:d], 1]
+            if not zeros + ones:
+                break
+            one, weight = (ones + 0.5) / (zeros + ones + 1), mixed(prefix, context[:d])[1]
+            out, seen, left = seen + left * one, seen + left * weight * one, left * (1 - weight)
+        return out
+
+    known = collections.Counter(w for text in training for w in [*lower(text), None])
+    total, distinct = sum(known.values()), len(known)
+    got = {r["doc_id"]: r for r in context_tree.score_texts(docs, docs.where("doc_id % 3 > 0").select("text")).collect()}
+    assert len(got) == len(rows)
+    for doc_id, text, *_ in rows:
+        r, tokens = got[doc_id], [*lower(text), None]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(w in known for w in tokens), total)
+        assert r["base_score"] == pytest.approx(sum(math.log10((known[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in tokens))
+        assert r["score"] == pytest.approx(sum(math.log10(p if bit else 1 - p) for node, bit in bits(text) for p in [chance(*node)]), rel=1e-5)
+
+
+def test_without_training_texts_each_bit_costs_one(docs):
+    got = context_tree.score_texts(docs, docs.where("false").select("text")).collect()
+    assert got and all(r["bits_per_byte"] == pytest.approx(8) for r in got)
 
 
 def test_tokens_equal_the_public_library_and_decode_back(spark, docs, rows):
