@@ -32,7 +32,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matcat.llm.counting import Counter64, merge_counts
@@ -373,6 +373,12 @@ def code_chances(grams: DataFrame, wanted: DataFrame, top: Trunk) -> DataFrame:
     return both.repartition("branch").sortWithinPartitions("branch", "part").mapInArrow(run, "part int, codes binary, chances binary")
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    """Free the disk of a table that this job wrote and has read for the last time."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without ``text``, with scores under a model of the only column of ``training``.
 
@@ -396,6 +402,8 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     texts = stored(texts, f"{folder}/texts")
     wanted = stored(wanted_codes(texts.select("part", "t")), f"{folder}/wanted")
     chances = stored(code_chances(grams, wanted, learn_trunk(grams)), f"{folder}/chances")
+    for read in ("counted", "wanted"):
+        _delete(spark, f"{folder}/{read}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, packed, chance_of, now = Lookup(*shared.value), [], None, None
@@ -433,6 +441,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     together = both.repartition("part").sortWithinPartitions("part", F.col("row").asc_nulls_first())
     schema = "row long, n_bytes long, n_tokens long, n_frequent long, base double, score double, rare array<long>"
     scored = stored(together.mapInArrow(run, schema), f"{folder}/scored")
+    _delete(spark, f"{folder}/chances")
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("word", "row").agg(F.count("*").alias("times"))
     joined = rare.join(words.where(~is_frequent), "word", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("rare_base"),
