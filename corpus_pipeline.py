@@ -42,7 +42,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     named = docs.select(F.struct(F.col("doc_id"), _row_key().alias("row")).alias("name"), "text")
     groups = simhash.near_duplicates(named, key="name")
     stay = groups.where(F.col("name") == F.col("component_id")).select(F.col("name.row").alias("_row")).distinct()
-    return docs.withColumn("_row", _row_key()).join(stay, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return docs.withColumn("_row", _row_key()).join(stay.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

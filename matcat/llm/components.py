@@ -15,7 +15,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     neighbours are linked to its smallest one, then its smaller neighbours
     are.  Both keep components and bring each one closer to a star around its
     smallest node.  Each round is a written table, so a lost executor costs
-    one round at most.  Rows with a null and loops add nothing; nodes without
+    one round at most; no side of a join is broadcast, since the driver could
+    not hold it for very many links.  Rows with a null and loops add nothing; nodes without
     a link to another node are not in the result.
     """
     spark = links.sparkSession
@@ -34,10 +35,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         turn += 1
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         edges = saved(large.where("a <> b"), f"round-{turn}-large")
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        small = edges.join(least, "a")
+        small = edges.join(least.hint("merge"), "a")
         edges = saved(
             small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b"))).distinct(),
             f"round-{turn}-small",

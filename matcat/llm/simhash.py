@@ -8,6 +8,8 @@ filed under its segments, asks for the segments in the Hamming ball of
 radius one around its own, and every match is verified on all 64 bits.
 
 All of this runs over distinct fingerprints, so equal documents cost one row.
+Both sides of every join grow with the documents, so none is broadcast: that
+would gather it in the driver.
 
 Defined results: a null, empty or blank text has fingerprint zero and is
 linked like any other; rows with a null id are fingerprinted but can't name a
@@ -78,7 +80,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     ]
     asked = reduce(DataFrame.union, flips)
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return asked.join(table, ["part", "key"]).where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b").distinct()
+    return asked.join(table.hint("merge"), ["part", "key"]).where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -89,10 +91,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     own = spark.read.parquet(f"{folder}/prints")
     groups = own.groupBy("f").agg(F.min("id").alias("first"))
     parts = smallest_reachable(linked_fingerprints(groups.select("f"), max_bits))
-    joined = groups.join(parts.withColumnRenamed("node", "f"), "f", "left").select("f", "first", F.coalesce("component", "f").alias("part"))
+    joined = groups.join(parts.withColumnRenamed("node", "f").hint("merge"), "f", "left").select("f", "first", F.coalesce("component", "f").alias("part"))
     smallest = joined.groupBy("part").agg(F.min("first").alias("component_id"))
-    named = joined.join(smallest, "part").select("f", "component_id")
-    return own.join(named, "f").select(F.col("id").alias(key), F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
+    named = joined.join(smallest.hint("merge"), "part").select("f", "component_id")
+    return own.join(named.hint("merge"), "f").select(F.col("id").alias(key), F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 ship_with_tasks(__name__)

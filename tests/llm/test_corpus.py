@@ -304,3 +304,10 @@ def test_empty_tables(spark, nothing):
         decontamination.leaks(nothing, items), context_tree.score_texts(nothing, nothing.select("text")),
     ):
         assert result.collect() == []
+
+
+def test_near_copies_are_found_without_a_broadcast(spark, capsys):
+    simhash.linked_fingerprints(spark.range(100).select(F.xxhash64("id").alias("f"))).explain()
+    simhash.near_duplicates(spark.range(100).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
