@@ -5,9 +5,11 @@ import gzip
 import io
 import tarfile
 
+import pyarrow as pa
 import pytest
 
 from matcat.operators import landing as ld
+from matcat.sources import archives
 
 
 def _tar(entries, compress=True):
@@ -94,3 +96,11 @@ def test_main_file(rows):
         "/landing/rb/G2/r.tar.gz": ("r/r.rua", 10, 2, 3),
         "/landing/mm/G3/t.tar.gz": ("t/a.mtx", 4, 1, 2),
     }
+
+
+def test_members_leave_the_unpack_step_in_small_batches():
+    content = _tar([(f"b/{n}.txt", bytes(3 << 20)) for n in range(8)])
+    landed = pa.RecordBatch.from_pydict({"path": ["/landing/mm/G/b.tar.gz"], "content": [content]})
+    out = list(archives.archive_batches()(iter([landed])))
+    assert sum(b.num_rows for b in out) == 9
+    assert max(b.nbytes for b in out) <= archives.BATCH_BYTES
