@@ -2,9 +2,11 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 
 from matcat.operators import entries as en
+from matcat.sources import archives, mtx
 
 # Small made-up members; names say what each one exercises.
 MEMBERS = {
@@ -84,3 +86,11 @@ def test_statuses_and_entries(spark):
     assert sorted(by["pattern.mtx"]) == [(1, 2, None, None), (2, 3, None, None), (3, 4, None, None), (4, 5, None, None)]
     assert [(i, j, repr(re)) for i, j, re, _ in sorted(by["numbers.mtx"], key=lambda e: e[0])] == [(1, 1, "nan"), (2, 1, "-inf"), (3, 3, "0.5")]
     assert sorted(by["crlf_int.mtx"]) == sorted([(1, 2, 7.0, None), (2, 1, -3.0, None)])
+
+
+def test_entry_text_leaves_the_cutting_step_in_small_batches():
+    text = b"%%MatrixMarket matrix coordinate pattern general\n1 1 1\n" + b"1 1\n" * 750_000
+    keys = {c: ["x"] * 8 for c in ("archive", "member", "group", "name")}
+    out = list(mtx.chunk_batches()(iter([pa.RecordBatch.from_pydict({**keys, "content": [text] * 8})])))
+    assert sum(b.num_rows for b in out) == 16
+    assert max(b.nbytes for b in out) <= archives.BATCH_BYTES
