@@ -4,9 +4,11 @@ import datetime as dt
 import math
 
 import brute
+import pyarrow as pa
 import pytest
 
 from matcat.operators import pages as pg
+from matcat.sources import html_pages
 
 
 def _table(rows, cls="table table-striped"):
@@ -66,3 +68,11 @@ def test_typed_statistics_latest_useful_fetch(pages):
         for _, col, _ in brute.PAGE_FIELDS:
             want = vals.get(col) if useful else None
             assert _same(row[col], want), (key, col, row[col], want)
+
+
+def test_pages_leave_the_html_step_a_few_at_a_time():
+    html = "<table class='table'><tr><th>Author</th><td>A</td></tr></table>"
+    pages = pa.RecordBatch.from_pydict({"page_id": range(1000), "html": [html] * 1000})
+    out = list(html_pages.pairs_batches(iter([pages])))
+    assert max(b.num_rows for b in out) <= html_pages.PAGES_AT_ONCE
+    assert [r for b in out for r in b.to_pylist()] == [{"page_id": n, "labels": ["Author"], "values": ["A"]} for n in range(1000)]
