@@ -1,7 +1,6 @@
 """Streaming jobs run to completion over the input tables.
 
-The input table folder doubles as a file-source folder: each job streams
-the one table it reads (``pathGlobFilter`` picks its file), with
+Each job streams the files of the one table it reads, with
 ``trigger(availableNow=True)``, into tables under a new work folder whose
 ``_checkpoint`` lets a second start resume without reprocessing.  On a
 cluster the same ``start_*`` functions take any streaming source of the
@@ -19,19 +18,19 @@ from matcat.functions.times import with_instants
 from matcat.operators import catalog as cat
 from matcat.plans.manifest import all_formats_manifest
 from matcat.session import work_path
-from matcat.sources.tables import CATALOG_FILES, DETAIL_PAGES, LANDED_FILES
+from matcat.sources.tables import CATALOG_FILES, DETAIL_PAGES, LANDED_FILES, read_table, table_path
 from matcat.streaming import ingest
 
+#: A batch takes new files up to about this size, one at least.
+BATCH_BYTES = 1 << 30
+
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(*columns).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-        .select(*columns)
-    )
+    """The rows of one input table as they arrive, whether it is a single file or a folder of files."""
+    schema = read_table(spark, tables_dir, name, *columns).schema
+    # As a pattern the path may name a file too; a plain path has to be a folder.
+    path = table_path(tables_dir, f"[{name[0]}]{name[1:]}")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path).select(*columns)
 
 
 def _run(query) -> None:
