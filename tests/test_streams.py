@@ -52,6 +52,11 @@ def test_catalog_stream_reads_a_folder_of_files(spark, odd, in_folders):
     assert _bag(streams.catalog_stream_ingest(spark, in_folders), cols) == _bag(catalog.catalog_ingest(spark, odd), cols)
 
 
+def test_page_stream_reads_a_folder_of_files(spark, odd, in_folders):
+    cols = ["group", "name", "page_id", "page_status", "structural_rank", "condition_number", "cholesky_candidate"]
+    assert _bag(streams.page_stream_ingest(spark, in_folders), cols) == _bag(pages.page_ingest(spark, odd), cols)
+
+
 def test_landed_files_stream_from_a_folder_of_files(spark, odd, in_folders):
     files = streams.table_stream(spark, in_folders, "landed_files", "path")
     seen = []
