@@ -94,3 +94,11 @@ def test_entry_text_leaves_the_cutting_step_in_small_batches():
     out = list(mtx.chunk_batches()(iter([pa.RecordBatch.from_pydict({**keys, "content": [text] * 8})])))
     assert sum(b.num_rows for b in out) == 16
     assert max(b.nbytes for b in out) <= archives.BATCH_BYTES
+
+
+def test_spacing_of_entry_lines(spark):
+    lines = ["1 2 3", "1  2 3", "\t1 2 3\r", "1\u00a02\u20033", " ", "", "\u00a0", "% 1 2 3", "1 2 3 4", "1 2 \u0663"]
+    rows = [(k, line, "integer", 2, 2) for k, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "k int, line string, field string, rows bigint, cols bigint")
+    got = {r["k"]: (r["i"], r["j"], r["re"], r["ok"]) for r in en.parsed_lines(table, ["k", "field", "rows", "cols"]).collect()}
+    assert got == {k: (1, 2, 3.0, k != 8) for k in (0, 1, 2, 3, 8, 9)}
