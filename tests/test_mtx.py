@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from matcat.operators import entries as en
+from matcat.plans import matrices
 from matcat.sources import archives, mtx
 
 # Small made-up members; names say what each one exercises.
@@ -102,3 +103,12 @@ def test_spacing_of_entry_lines(spark):
     table = spark.createDataFrame(rows, "k int, line string, field string, rows bigint, cols bigint")
     got = {r["k"]: (r["i"], r["j"], r["re"], r["ok"]) for r in en.parsed_lines(table, ["k", "field", "rows", "cols"]).collect()}
     assert got == {k: (1, 2, 3.0, k != 8) for k in (0, 1, 2, 3, 8, 9)}
+
+
+def test_matrix_rows_take_one_shuffle(spark):
+    entries = [("a", "real", 1, 3, 2.0, None), ("a", "real", 1, 1, 5.0, None), ("a", "real", 1, 3, 1.0, None), ("a", "real", 2, 2, 0.0, None),
+               ("c", "complex", 1, 1, 0.0, 4.0), ("p", "pattern", 4, 1, None, None)]
+    table = spark.createDataFrame(entries, "file string, field string, i bigint, j bigint, re double, im double")
+    rows = matrices.matrix_rows(table)
+    assert sorted(tuple(r) for r in rows.collect()) == [("a", 1, [1, 3], [5.0, 3.0], None), ("c", 1, [1], [0.0], [4.0]), ("p", 4, [1], [1.0], None)]
+    assert matrices.matrix_rows(table)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
