@@ -110,6 +110,20 @@ def test_lines_similar_to_an_earlier_one_go(docs, rows):
         assert got[doc_id]["doc"] == "kept"
 
 
+def test_near_copies_of_one_line_do_not_all_pair_up(spark, monkeypatch):
+    rng = random.Random(3)
+    line = [f"w{k}" for k in range(40)]
+    texts = []  # made up for the test: one line, each time with another word replaced by a new one
+    for i in range(300):
+        at = rng.randrange(40)
+        texts.append(" ".join([*line[:at], f"new{i}", *line[at + 1 :]]))
+    pairs, similar_sets = [], line_dedup.similar_sets
+    monkeypatch.setattr(line_dedup, "similar_sets", lambda sets: pairs.append(similar_sets(sets)) or pairs[0])
+    got = line_dedup.deduplicate_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {i: "" if i else t for i, t in enumerate(texts)}
+    assert pairs[0].count() < 10 * len(texts)
+
+
 def test_leaks_equal_all_windows(spark, docs, rows):
     own = rows[67][1].split()
     items = [(1, " ".join(own[5:35])), (2, " ".join(own[:15] + ["zz"] + own[15:])), (3, "too short"), (4, None), (5, "never seen in any of the documents at all")]
