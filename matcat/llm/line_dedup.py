@@ -16,7 +16,8 @@ share a word among the first few (prefix filter), early enough (positional
 filter) and have similar sizes (length filter).  Each set also has 64 parity
 bits, every word turning one over: as many bits as differ, so many words at
 least are in only one of two sets, which rules out most chance matches inside
-the join.  The pairs left are held against 256 such bits, and what passes is
+the join.  Long lines differ in more words than 64 bits can tell from chance, so
+their sets have 64 more.  The pairs left are held against 256 such bits, and what passes is
 verified on the words: first each set with the earlier one whose parity is
 closest, then those still undecided with all their earlier ones.
 
@@ -39,6 +40,8 @@ THRESHOLD = 0.8
 SPACE = r"[\x20\x09-\x0D]+"
 #: Words are ranked by how frequent their hash bucket is.
 BUCKETS = 1 << 16
+#: Sets of more words than this have their parity in two halves.
+HALVED = 80
 #: So many sets that share two of their outermost word hashes are compared with the earliest of them first.
 CROWD = 8
 
@@ -65,10 +68,12 @@ def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
 
 
 def _may_be_similar(x: str, y: str) -> Column:
-    """False if the sizes and parity bits of two sets (columns n and parity of ``x`` and ``y``) rule it out."""
+    """False if the sizes and parity bits of two sets (columns n, parity and half of ``x`` and ``y``) rule it out."""
     na, nb = F.col(f"{x}.n"), F.col(f"{y}.n")
-    apart = F.bit_count(F.col(f"{x}.parity").bitwiseXOR(F.col(f"{y}.parity")))
-    return (F.least(na, nb) >= F.greatest(na, nb) * THRESHOLD - 1e-9) & (apart <= na + nb - _overlap(na + nb) * 2)
+    either, half = (F.col(f"{x}.{c}").bitwiseXOR(F.col(f"{y}.{c}")) for c in ("parity", "half"))
+    most = na + nb - _overlap(na + nb) * 2
+    halves = (F.least(na, nb) <= HALVED) | (F.bit_count(half) + F.bit_count(half.bitwiseXOR(either)) <= most)
+    return (F.least(na, nb) >= F.greatest(na, nb) * THRESHOLD - 1e-9) & (F.bit_count(either) <= most) & halves
 
 
 def _overlap(sizes: Column) -> Column:
@@ -77,11 +82,11 @@ def _overlap(sizes: Column) -> Column:
 
 
 def similar_sets(lines: DataFrame) -> DataFrame:
-    """Word sets of ``lines`` (columns set, n, parity, prefix, settled) that differ but may be similar: (a, b).
+    """Word sets of ``lines`` (columns set, n, parity, half, prefix, settled) that differ but may be similar: (a, b).
 
     Pairs of two settled sets are left out.
     """
-    entries = lines.where("n > 3").select("set", "n", "parity", "settled", F.posexplode("prefix").alias("at", "word"))
+    entries = lines.where("n > 3").select("set", "n", "parity", "half", "settled", F.posexplode("prefix").alias("at", "word"))
     # The smaller set of a pair needs a shorter prefix: it has to share more of its words.
     shorter = F.col("at") <= F.col("n") - F.ceil(F.col("n") * (2 * THRESHOLD / (1 + THRESHOLD)) - 1e-9)
     # A settled set is on one side only, whether it is the smaller one or not.
@@ -94,11 +99,11 @@ def similar_sets(lines: DataFrame) -> DataFrame:
 
 
 def crowded_sets(sets: DataFrame) -> DataFrame:
-    """(later, earlier): sets (columns set, n, parity, first, ends) in a crowd that may be similar to its earliest set."""
-    filed = sets.where("n > 3").select("set", "n", "parity", "first", F.explode(F.array_distinct("ends")).alias("end"))
+    """(later, earlier): sets (columns set, n, parity, half, first, ends) in a crowd that may be similar to its earliest set."""
+    filed = sets.where("n > 3").select("set", "n", "parity", "half", "first", F.explode(F.array_distinct("ends")).alias("end"))
     crowds = filed.groupBy("end").agg(F.count("*").alias("size")).where(F.col("size") >= CROWD).select("end")
     members = filed.join(crowds, "end")
-    leaders = members.groupBy("end").agg(F.min(F.struct("first", "set", "n", "parity")).alias("leader"))
+    leaders = members.groupBy("end").agg(F.min(F.struct("first", "set", "n", "parity", "half")).alias("leader"))
     led = members.alias("x").join(leaders, "end").where((F.col("x.set") != F.col("leader.set")) & _may_be_similar("x", "leader"))
     return led.select(F.col("x.set").alias("later"), F.col("leader.set").alias("earlier")).distinct()
 
@@ -152,11 +157,14 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", key: str = "doc_id")
     sets = saved(lines.where(n > 0).select(
         "id", "doc", "no", F.xxhash64("words").alias("set"), n.alias("n"),
         F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, int(w & 63)))").alias("parity"),
-        F.slice(ordered, F.lit(1), (n - F.ceil(n * THRESHOLD) + 1).cast("int")).alias("prefix"),
+        # The parity of about half of the words; that of the others is what it takes to ``parity``.
+        F.when(n > HALVED, F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft((w >> 6) & 1L, int(w & 63)))")).otherwise(0).alias("half"),
+        # 31 bits tell words apart well enough to find pairs, and take half the space.
+        F.transform(F.slice(ordered, F.lit(1), (n - F.ceil(n * THRESHOLD) + 1).cast("int")), lambda w: w.bitwiseAND((1 << 31) - 1).cast("int")).alias("prefix"),
         F.array(*[F.xxhash64(F.get("words", at), F.get("words", at + 1)) for at in (F.lit(0), F.lit(2), n - 4, n - 2)]).alias("ends"),
     ), "sets")
     place = F.struct("id", "doc", "no")
-    different = saved(sets.groupBy("set").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("n", "parity", "prefix", "ends")]), "different")
+    different = saved(sets.groupBy("set").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("n", "parity", "half", "prefix", "ends")]), "different")
     places = saved(sets.select("id", "doc", "no", "set"), "places")
     delete_folder(spark, f"{folder}/sets")
     firsts = different.select("set", "first")

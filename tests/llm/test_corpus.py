@@ -124,6 +124,18 @@ def test_near_copies_of_one_line_do_not_all_pair_up(spark, monkeypatch):
     assert pairs[0].count() < 10 * len(texts)
 
 
+def test_long_lines_that_share_a_rare_word_do_not_pair_up(spark, monkeypatch):
+    rng = random.Random(5)
+    # Made up for the test: long lines from one vocabulary, each tenth one with a near copy.
+    lines = [[f"rare{i % 4}", *(f"w{k}" for k in rng.sample(range(3000), 160))] for i in range(400)]
+    lines += [[*line[:-10], *(f"new{i}x{k}" for k in range(10))] for i, line in enumerate(lines[::10])]
+    pairs, similar_sets = [], line_dedup.similar_sets
+    monkeypatch.setattr(line_dedup, "similar_sets", lambda sets: pairs.append(similar_sets(sets)) or pairs[0])
+    got = line_dedup.deduplicate_lines(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)], "doc_id long, text string"))
+    assert {r["doc_id"] for r in got.where("n_removed_lines = 1").collect()} == set(range(400, 440))
+    assert pairs[0].count() < 2 * 40
+
+
 def test_leaks_equal_all_windows(spark, docs, rows):
     own = rows[67][1].split()
     items = [(1, " ".join(own[5:35])), (2, " ".join(own[:15] + ["zz"] + own[15:])), (3, "too short"), (4, None), (5, "never seen in any of the documents at all")]
