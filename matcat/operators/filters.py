search_match: count matches by block in place of writing every match

Symptom: search_match got slower with the product of searches and matrices, because every match of every search was written, read and sorted only to keep the first rows of each search.
Evidence: with 10 times the searches and catalog (4,000 searches, same pages), the event log showed task CPU time rising from 15 to 149 s, with 39 MB shuffled and 1,846 MB spilled; most of it was in writing and sorting matches.
Fix: the join of searches and catalog now only counts matches per search and block of 1,000 ids. Each search is matched again in the few blocks that hold its first rows. Texts are made lower-case once per row, not once per pair. Every search is still tested on every row, so that part still grows with the product.
Effect: at 1 GB of input CPU 1200 -> 1092 s, shuffle 0.17 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 68 -> 73 s, peak JVM execution memory of a task 470 -> 69 MB; at 6 GB of input CPU 5468 -> 4454 s, shuffle 1.09 -> 1.50 GB, spill 5.67 -> 0.00 GB, read 1.02 -> 0.95 GB, longest task 228 -> 208 s, peak JVM execution memory of a task 906 -> 151 MB; with hot keys, at 1 GB of input CPU 1156 -> 1109 s, shuffle 0.16 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 63 -> 74 s, peak JVM execution memory of a task 470 -> 69 MB.

@@ -36,15 +36,21 @@ TEXT_OPTIONS = ("field", "group", "name", "kind", "structure")
 PAGE_RANGES = ("cond", "norm", "rank", "null_dim", "scc", "dmperm_blocks", "structural_rank")
 
 
+def folded(value: Column) -> Column:
+    """Lower-case text of a tested column; a null value counts as empty text."""
+    return F.lower(F.coalesce(value, F.lit("")))
+
+
 def contains_ci(value: Column, text: Column) -> Column:
     """Case-folded substring test; a null value counts as empty text."""
-    return F.contains(F.lower(F.coalesce(value, F.lit(""))), F.lower(text))
+    return F.contains(folded(value), F.lower(text))
 
 
 def predicate(
     cat: Callable[[str], Column],
     opt: Callable[[str], Column | None],
     table_form: bool,
+    contains: Callable[[Column, Column], Column] = contains_ci,
 ) -> Column:
     """AND of every option's test.
 
@@ -52,6 +58,7 @@ def predicate(
     option value (a literal, a column of a searches table, or None when the
     option is not set at all).  In table form every term is guarded by
     "option is null", so one expression serves rows that set any subset.
+    ``contains`` tests a text; give ``F.contains`` for texts already lower-case.
     """
     terms: list[Column] = []
 
@@ -81,7 +88,7 @@ def predicate(
     for name in TEXT_OPTIONS:
         o = opt(name)
         if o is not None:
-            add(o.isNotNull(), contains_ci(cat(name), o))
+            add(o.isNotNull(), contains(cat(name), o))
     flag("cholesky", "cholesky_candidate", null_as_false=False)
     out = F.lit(True)
     for t in terms:

@@ -9,12 +9,12 @@ a day's request log is answered in one pass over the catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matcat.functions.pynum import BLANK_PATTERN, py_float, py_float_ok, py_strip
 from matcat.functions.text import py_repr_double
-from matcat.operators.filters import PAGE_RANGES, TEXT_OPTIONS, predicate
+from matcat.operators.filters import FLOAT_RANGES, INT_RANGES, PAGE_RANGES, TEXT_OPTIONS, folded, predicate
 from matcat.operators.ranking import first_rows
 
 INT_RANGE_OPTIONS = ("size", "rows", "cols", "nnz", "rank", "null_dim", "scc", "dmperm_blocks", "structural_rank")
@@ -23,6 +23,12 @@ INVALID_RANGE = "invalid range"
 DEFAULT_LIMIT = 20
 # Searches broadcast to the catalog scan at once; more are matched in batches.
 MAX_SEARCHES_PER_PASS = 50_000
+# Pairs of search and row that one task tests: the rows are few and small, the pairs are not.
+PAIRS_PER_TASK = 5_000_000
+# Matches are counted by blocks of so many catalog ids; only blocks that hold a search's first rows are read again for it.
+IDS_PER_BLOCK = 1000
+# What a search can test of an enriched catalog row, and what names the row.
+ROW_COLUMNS = ["snapshot_id", "matrix_id", "spd", "cholesky_candidate", *INT_RANGES.values(), *FLOAT_RANGES.values(), *TEXT_OPTIONS]
 
 
 def parse_ranges(texts: DataFrame, integer: bool) -> DataFrame:
@@ -216,27 +222,31 @@ def search_record(compiled: DataFrame) -> DataFrame:
 
 
 def search_condition() -> Column:
-    """Join condition of a compiled search ``s`` with an (enriched) catalog row ``c``."""
+    """Join condition of a compiled search ``s`` with an (enriched) catalog row ``c``, both from ``with_folded_texts``."""
     present = set(COMPILED_COLUMNS)
+    texts = {o: f"folded_{o}" for o in TEXT_OPTIONS}
     return predicate(
-        lambda c: F.col(f"c.{c}"),
-        lambda o: F.col(f"s.{o}") if o in present else None,
+        lambda c: F.col(f"c.{texts.get(c, c)}"),
+        lambda o: F.col(f"s.{texts.get(o, o)}") if o in present else None,
         table_form=True,
+        contains=F.contains,
     )
 
 
+def with_folded_texts(df: DataFrame, fold) -> DataFrame:
+    """Adds the lower-case text columns, so that each is made once and not for every pair of search and row."""
+    return df.withColumns({f"folded_{o}": fold(F.col(o)) for o in TEXT_OPTIONS})
+
+
 def match_searches(compiled: DataFrame, rows: DataFrame, batches: int = 1) -> DataFrame:
-    """Every (search, row) pair whose row passes the search, with total and limit.
+    """Every (search, row) pair whose row passes the search, with its limit.
 
     The compiled searches are few and their count is checked by the caller:
     each pass broadcasts at most MAX_SEARCHES_PER_PASS of them to the
     catalog scan, so the catalog is never shuffled for the theta join.
-    Per search the first ``limit`` rows by (snapshot_id, matrix_id) are
-    kept; ``total`` is the match count before the limit, a partial
-    aggregate that never gathers one search's rows in one task.
     """
-    valid = compiled.where(F.col("error").isNull())
-    cat = rows.alias("c")
+    valid = with_folded_texts(compiled.where(F.col("error").isNull()), F.lower)
+    cat = with_folded_texts(rows, folded).alias("c")
     parts = []
     for b in range(batches):
         s = valid if batches == 1 else valid.where(F.pmod(F.xxhash64("search_id"), F.lit(batches)) == b)
@@ -251,14 +261,41 @@ def match_searches(compiled: DataFrame, rows: DataFrame, batches: int = 1) -> Da
     )
 
 
+def block() -> Column:
+    """The block of a catalog row; within a snapshot, blocks follow the order of ids."""
+    return F.floor(F.col("matrix_id") / IDS_PER_BLOCK)
+
+
+def block_counts(matched: DataFrame) -> DataFrame:
+    """Matches per search, snapshot and block: partial counts, so the pairs themselves are never stored or moved."""
+    return matched.groupBy("search_id", "limit", "snapshot_id", block().alias("block")).agg(F.count("*").alias("n"))
+
+
+def first_blocks(counts: DataFrame) -> DataFrame:
+    """The blocks that hold each search's first ``limit`` matches, with the total of the search."""
+    search = Window.partitionBy("search_id")
+    earlier = search.orderBy("snapshot_id", "block").rowsBetween(Window.unboundedPreceding, -1)
+    out = counts.select(
+        "search_id", "limit", "snapshot_id", "block",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(search).alias("total"),
+    )
+    return out.where(F.col("before") < F.col("limit")).drop("limit", "before")
+
+
+def match_in_blocks(compiled: DataFrame, blocks: DataFrame, rows: DataFrame) -> DataFrame:
+    """The matches of each search in its ``blocks`` only, with its limit and total."""
+    s = with_folded_texts(compiled, F.lower).join(blocks, "search_id").alias("s")
+    c = with_folded_texts(rows, folded).withColumn("block", block()).alias("c")
+    here = (F.col("c.snapshot_id") == F.col("s.snapshot_id")) & (F.col("c.block") == F.col("s.block"))
+    return c.join(s, here & search_condition()).select("s.search_id", "s.limit", "s.total", *[F.col(f"c.{x}") for x in rows.columns])
+
+
 def first_per_search(matched: DataFrame, max_limit: int) -> DataFrame:
-    """Keep each search's first ``limit`` rows and attach the total count.
+    """Keep each search's first ``limit`` rows.
 
     ``max_limit`` (the largest limit of any search) picks the plan: a
     window with a group limit that trims each search before the shuffle,
     or, for large limits, numbering that never gathers one search in one
     task (``ranking.first_rows``).
     """
-    totals = matched.groupBy("search_id").agg(F.count("*").alias("total"))
-    kept = first_rows(matched, "search_id", ["snapshot_id", "matrix_id"], F.col("limit"), max_limit)
-    return kept.join(totals, "search_id", "inner")
+    return first_rows(matched, "search_id", ["snapshot_id", "matrix_id"], F.col("limit"), max_limit)

@@ -15,7 +15,7 @@ from matcat.operators.filters import FilterSpec
 from matcat.operators.pages import enrich
 from matcat.plans.catalog import current_catalog
 from matcat.plans.pages import enriched_catalog, page_stats
-from matcat.session import work_path
+from matcat.session import stored, work_path
 from matcat.sources.tables import SEARCH_REQUESTS, read_table
 
 # Example option sets of the registered list and filter jobs.
@@ -62,24 +62,26 @@ def matched_pairs(compiled: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def match_all_searches(compiled: DataFrame, rows: DataFrame) -> DataFrame:
-    """Match a compiled searches table against rows, in size-checked passes.
+    """First matches and total of every valid search, in size-checked passes.
 
     The search count and the largest limit are one small aggregate read on
     the driver; they decide how many broadcast passes the match needs and
     the group limit applied before the per-search shuffle.
+
+    Searches together match far more rows than they return.  So the first
+    pass only counts matches, by blocks of catalog ids, and the second one
+    matches each search again in the few blocks that hold its first rows.
+    Searches and rows are written once for both.
     """
-    stats = compiled.where(F.col("error").isNull()).agg(F.count("*"), F.max("limit")).first()
-    n, max_limit = stats[0], stats[1] or 0
-    batches = max(1, -(-n // srch.MAX_SEARCHES_PER_PASS))
-    matched = srch.match_searches(compiled, rows, batches).select(
-        "search_id", "limit", "snapshot_id", "matrix_id", "group", "name"
-    )
-    # The pairs feed both the per-search totals and the first rows; writing
-    # them once to the shared work folder runs the theta join once.
-    spark = matched.sparkSession
-    path = work_path(spark, "search_pairs")
-    matched.write.mode("overwrite").parquet(path)
-    return srch.first_per_search(spark.read.parquet(path), max_limit)
+    spark = rows.sparkSession
+    compiled = stored(compiled.where(F.col("error").isNull()), work_path(spark, "searches"))
+    rows = stored(rows.select(*srch.ROW_COLUMNS), work_path(spark, "search_rows"))
+    n, max_limit = compiled.agg(F.count("*"), F.max("limit")).first()
+    tasks = 1 + n * rows.count() // srch.PAIRS_PER_TASK
+    spread = rows.repartition(tasks, "snapshot_id", srch.block())
+    matched = srch.match_searches(compiled, spread, max(1, -(-n // srch.MAX_SEARCHES_PER_PASS)))
+    blocks = srch.first_blocks(srch.block_counts(matched))
+    return srch.first_per_search(srch.match_in_blocks(compiled, blocks, rows), max_limit or 0)
 
 
 def search_match(spark: SparkSession, tables_dir: str) -> DataFrame:
